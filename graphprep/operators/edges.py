@@ -28,18 +28,49 @@ EDGE_COLUMNS = ["edge_type", "src", "dst", "property"]
 REASONS = ("unknown_type", "header", "blank", "not_data", "field_count", "empty_destination")
 
 
+# Largest number of shard files whose type table is broadcast to every task.
+MAX_BROADCAST_FILES = 200_000
+
+
+def shard_types(lines: DataFrame, catalog: EdgeCatalog) -> DataFrame | None:
+    """One row per shard file: file_name, edge_type (null if unknown), _width.
+
+    The shard-name rule runs once per file instead of once per line. The table
+    is brought to the driver (at most MAX_BROADCAST_FILES rows, checked) and
+    broadcast as a local relation, so the optimizer cannot copy the name rule
+    back onto every line. Returns None when there are more files than that;
+    callers then evaluate the rule per line.
+    """
+    t = shard_table("file_name")
+    known = t.isin(catalog.types) if len(catalog) else F.lit(False)
+    files = (lines.select("file_name").distinct()
+             .select("file_name", F.when(known, t).alias("edge_type"))
+             .limit(MAX_BROADCAST_FILES + 1).collect())
+    if len(files) > MAX_BROADCAST_FILES:
+        return None
+    rows = [(f.file_name, f.edge_type,
+             catalog[f.edge_type].field_count if f.edge_type is not None else None)
+            for f in files]
+    spark = lines.sparkSession
+    return spark.createDataFrame(rows, "file_name string, edge_type string, _width int")
+
+
 def _typed(lines: DataFrame, catalog: EdgeCatalog, prune: bool) -> DataFrame:
-    """Attach edge_type (null for names outside the catalog) and the split fields."""
+    """Attach edge_type (null for names outside the catalog), its field count and the split fields."""
     if prune:
         # A prefix test on the file name reaches the Parquet scan; the exact
-        # shard-name rule below then decides the type.
+        # shard-name rule then decides the type.
         lines = lines.where(catalog.file_filter(F.col("file_name")))
-    t = shard_table("file_name")
-    known = t.isin(catalog.types) if len(catalog) else F.lit(False)
-    return (lines
-            .withColumn("edge_type", F.when(known, t))
-            .withColumn("_fields", fields("line"))
-            .withColumn("_width", catalog.field_count(F.col("edge_type"))))
+    types = shard_types(lines, catalog)
+    if types is not None:
+        # Bounded by MAX_BROADCAST_FILES rows (checked above).
+        typed = lines.join(F.broadcast(types), "file_name")
+    else:
+        t = shard_table("file_name")
+        known = t.isin(catalog.types) if len(catalog) else F.lit(False)
+        typed = (lines.withColumn("edge_type", F.when(known, t))
+                 .withColumn("_width", catalog.field_count(F.col("edge_type"))))
+    return typed.withColumn("_fields", fields("line"))
 
 
 def _reason(catalog: EdgeCatalog) -> Column:
