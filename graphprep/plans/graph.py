@@ -209,3 +209,27 @@ reach AS (SELECT person, place, true AS direct FROM loc
 SELECT r.place AS place_id, p.name, p.type, count(DISTINCT person) AS persons,
        count(DISTINCT person) FILTER (WHERE direct) AS direct_persons
 FROM reach r LEFT JOIN place p ON p.id = r.place GROUP BY r.place, p.name, p.type"""
+
+
+def two_hop_reach(spark: SparkSession, dataset_dir: str, theta: int | None = None) -> DataFrame:
+    """Distinct neighbours and distinct others within two hops of every linked person."""
+    from graphprep.operators.reach import two_hop_counts
+    adj = materialize(link_adjacency(_links(spark, dataset_dir)))
+    return two_hop_counts(adj, theta).select(F.col("id").alias("person_id"), "one_hop", "two_hop")
+
+
+def approx_two_hop_reach(spark: SparkSession, dataset_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct others within two hops, from mergeable sketches (linear in links)."""
+    from graphprep.operators.reach import two_hop_estimates
+    adj = materialize(link_adjacency(_links(spark, dataset_dir)))
+    return two_hop_estimates(adj, lg_k).select(F.col("id").alias("person_id"),
+                                               F.col("estimate").alias("two_hop_estimate"))
+
+
+def friend_recommendations(spark: SparkSession, dataset_dir: str, top: int = 10,
+                           theta: int | None = None) -> DataFrame:
+    """Top ``top`` not-yet-known persons per person, by shared acquaintances then id."""
+    from graphprep.operators.reach import friend_candidates
+    adj = materialize(link_adjacency(_links(spark, dataset_dir)))
+    return friend_candidates(adj, top, theta).select(
+        F.col("id").alias("person_id"), "rank", "candidate", "common")
