@@ -61,7 +61,8 @@ def _typed(lines: DataFrame, catalog: EdgeCatalog, prune: bool) -> DataFrame:
         # A prefix test on the file name reaches the Parquet scan; the exact
         # shard-name rule then decides the type.
         lines = lines.where(catalog.file_filter(F.col("file_name")))
-    types = shard_types(lines, catalog)
+    # A stream cannot be collected: type every line on its own there.
+    types = None if lines.isStreaming else shard_types(lines, catalog)
     if types is not None:
         # Bounded by MAX_BROADCAST_FILES rows (checked above).
         typed = lines.join(F.broadcast(types), "file_name")
