@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 
 from graphprep.session import materialize
 
+def _fingerprint(df: DataFrame, cols) -> tuple:
+    """(rows, order-free checksum) of a set of rows, in one aggregation."""
+    h = F.xxhash64(*cols).cast("decimal(38,0)")
+    r = df.agg(F.count(F.lit(1)), F.sum(h)).first()
+    return r[0], r[1]
+
 
 # ---------------------------------------------------------------------------
 # Connected components: alternating large-star / small-star rounds
@@ -49,12 +55,13 @@ def connected_components(links: DataFrame, vertices: DataFrame | None = None,
     """
     e = materialize(links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")).distinct())
+    last = _fingerprint(e, ["child", "parent"])
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(e)))
-        same = nxt.count() == e.count() and nxt.exceptAll(e).isEmpty()
-        e = nxt
-        if same:
+        e = materialize(_small_star(_large_star(e)))
+        now = _fingerprint(e, ["child", "parent"])
+        if now == last:
             break
+        last = now
     else:
         raise RuntimeError("connected components did not converge")
     labelled = e.select(F.col("child").alias("id"), F.col("parent").alias("component"))
@@ -96,7 +103,7 @@ def bfs_distances(adj: DataFrame, source: str, max_rounds: int = 10_000) -> Data
 # PageRank (undirected, no dangling vertices since every vertex has a link)
 # ---------------------------------------------------------------------------
 
-def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-6,
              max_rounds: int = 500) -> DataFrame:
     """(id, rank) fixed point of rank(v) = (1-d)/N + d * sum rank(u)/deg(u) over neighbours.
 
@@ -115,10 +122,12 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-7,
         contrib = edges.join(ranks, "id").select(
             F.col("nbr").alias("id"), (F.col("rank") / F.col("deg")).alias("c"))
         new = contrib.groupBy("id").agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"))
+        # Each new rank carries its relative change, so one pass gives both.
+        new = new.join(ranks.withColumnRenamed("rank", "old"), "id").select(
+            "id", "rank", (F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"))
         new = materialize(new)
-        change = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-        ranks = new
+        change = new.agg(F.max("change")).first()[0]
+        ranks = new.select("id", "rank")
         if change is None or change < tol:
             break
     return ranks
@@ -139,11 +148,11 @@ def core_numbers(adj: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         w = Window.partitionBy("id").orderBy(F.col("e").desc()).rowsBetween(Window.unboundedPreceding, 0)
         h = cnt.withColumn("atleast", F.sum("k").over(w)).groupBy("id").agg(
             F.max(F.least(F.col("e"), F.col("atleast"))).cast("int").alias("h"))
-        new = est.join(h, "id").select("id", F.least("core", "h").alias("core"))
+        new = est.join(h, "id").select("id", F.least("core", "h").alias("core"),
+                                       (F.least("core", "h") != F.col("core")).alias("moved"))
         new = materialize(new)
-        changed = new.join(est.withColumnRenamed("core", "old"), "id").where(
-            F.col("core") != F.col("old")).limit(1).count()
-        est = new
+        changed = new.where("moved").limit(1).count()
+        est = new.select("id", "core")
         if changed == 0:
             break
     return est
