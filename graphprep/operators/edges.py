@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from graphprep.catalog import EdgeCatalog
 from graphprep.functions.text import field, fields, is_data_line, shard_table
-from graphprep.session import materialize
+from graphprep.session import local_frame, materialize
 
 EDGE_COLUMNS = ["edge_type", "src", "dst", "property"]
 
@@ -51,8 +51,7 @@ def shard_types(lines: DataFrame, catalog: EdgeCatalog) -> DataFrame | None:
     rows = [(f.file_name, f.edge_type,
              catalog[f.edge_type].field_count if f.edge_type is not None else None)
             for f in files]
-    spark = lines.sparkSession
-    return spark.createDataFrame(rows, "file_name string, edge_type string, _width int")
+    return local_frame(lines.sparkSession, rows, "file_name string, edge_type string, _width int")
 
 
 def _typed(lines: DataFrame, catalog: EdgeCatalog, prune: bool) -> DataFrame:

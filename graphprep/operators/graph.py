@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphprep.session import materialize
+from graphprep.session import local_frame, materialize
 
 def _fingerprint(df: DataFrame, cols) -> tuple:
     """(rows, order-free checksum) of a set of rows, in one aggregation."""
@@ -86,7 +86,7 @@ def with_component_size(labels: DataFrame, component_col: str = "component") ->
 def bfs_distances(adj: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
     """(id, distance) of every vertex reachable from ``source``."""
     spark = adj.sparkSession
-    visited = spark.createDataFrame([(source, 0)], "id string, distance int")
+    visited = local_frame(spark, [(source, 0)], "id string, distance int")
     frontier = visited.select("id")
     for d in range(1, max_rounds):
         nxt = (frontier.join(adj, "id").select(F.col("nbr").alias("id")).distinct()

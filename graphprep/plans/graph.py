@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from graphprep.operators import graph as G
 from graphprep.operators.edges import link_adjacency
 from graphprep.plans.common import edges_of, knows_lines, knows_links, knows_links_sql, typed_edges_sql
-from graphprep.session import materialize
+from graphprep.session import local_frame, materialize
 from graphprep.sources import tables
 
 
@@ -56,7 +56,7 @@ def knows_bfs_distances(spark: SparkSession, dataset_dir: str, source: str | Non
         top = (adj.groupBy("id").agg(F.count(F.lit(1)).alias("d"))
                .orderBy(F.col("d").desc(), F.col("id").asc()).limit(1).collect())
         if not top:
-            return spark.createDataFrame([], "person_id string, distance int")
+            return local_frame(spark, [], "person_id string, distance int")
         source = top[0]["id"]
     return G.bfs_distances(adj, source).select(F.col("id").alias("person_id"), "distance")
 

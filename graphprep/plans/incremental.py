@@ -28,6 +28,7 @@ from graphprep.operators.edges import parse_edges, reverse_edges, with_positions
 from graphprep.operators.properties import attach_property, collect_property_values
 from graphprep.operators.sinks import HadoopFS, write_headed_file
 from graphprep.plans.persons import PERSON_COLUMNS
+from graphprep.session import local_frame
 
 EDGE_SCHEMA = "edge_type string, src string, dst string, property string, file_name string, line_no bigint"
 
@@ -59,7 +60,7 @@ class RoundStore:
         paths = [f"{self.root}/rounds/{r}/{part}" for r in self.rounds()
                  if self.fs.exists(f"{self.root}/rounds/{r}/{part}")]
         if not paths:
-            return self.spark.createDataFrame([], schema + ", round int")
+            return local_frame(self.spark, [], schema + ", round int")
         return (self.spark.read.option("basePath", f"{self.root}/rounds").schema(schema)
                 .parquet(*paths)
                 .withColumn("round", F.regexp_extract(F.input_file_name(), r"/rounds/([0-9]+)/", 1)

@@ -65,3 +65,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def local_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small literal table as a JVM-side local relation (no Python at execution).
+
+    Rows go through Arrow, so the plan reads them with LocalTableScan.
+    """
+    import pandas as pd
+    from pyspark.sql.types import _parse_datatype_string
+
+    struct = _parse_datatype_string(schema)
+    pdf = pd.DataFrame([list(r) for r in rows], columns=struct.fieldNames(), dtype=object)
+    previous = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    try:
+        return spark.createDataFrame(pdf, schema=struct)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", previous)

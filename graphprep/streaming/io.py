@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphprep.operators.sinks import HadoopFS
+from graphprep.session import local_frame
 
 LINE_SCHEMA = "line_no bigint, line string, file_name string"
 
@@ -41,7 +42,7 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All committed batches of ``out_dir`` with their ``batch`` number (empty if none yet)."""
     fs = HadoopFS(spark, out_dir)
     if not fs.exists(out_dir) or not any(n.startswith("batch=") for n in fs.list_names(out_dir)):
-        return spark.createDataFrame([], schema + ", batch int")
+        return local_frame(spark, [], schema + ", batch int")
     return spark.read.option("basePath", out_dir).schema(schema + ", batch int").parquet(
         f"{out_dir.rstrip('/')}/batch=*")
 
