@@ -9,9 +9,9 @@ Each job trains on what the data already states and scores what it does not:
 * language inference scores each language by its share among acquaintances
   and among residents of the person's city.
 
-A fixed hash of the person (or pair) id holds out about a fifth of the
-labelled rows; weights and thresholds are chosen on the held-out part, and
-every person still gets a prediction.
+A seeded pseudo-random split sets aside a fifth of the labelled rows for
+validation; weights and thresholds are chosen on it, and every person still
+gets a prediction.
 """
 
 from __future__ import annotations
@@ -29,8 +29,14 @@ from graphprep.sources import tables
 SPLIT_CUTOFF = "2012"  # links first seen before this year are the training graph
 
 
+# Share of labelled rows set aside to choose weights and measure quality.
+VALIDATION_SHARE = 0.2
+
+
 def _held_out(*cols) -> F.Column:
-    return F.abs(F.xxhash64(F.lit(11), *cols)) % 5 == 0
+    """Seeded pseudo-random validation split: a uniform number in [0, 1) from a hash."""
+    u = F.xxhash64(F.lit(11), *cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63))
+    return u < F.lit(VALIDATION_SHARE)
 
 
 def _home_city(spark, dataset_dir):
