@@ -24,9 +24,11 @@ def _links(spark, dataset_dir):
 
 def knows_connected_components(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Component of every id on a knows line, labelled by its smallest id, with its size."""
-    lines = knows_lines(spark, dataset_dir)
+    lines = materialize(knows_lines(spark, dataset_dir).select("src", "dst"))
     ids = lines.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    labels = G.connected_components(_links(spark, dataset_dir), ids)
+    links = lines.where(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    labels = G.connected_components(links, ids)
     return G.with_component_size(labels).select(
         F.col("id").alias("person_id"), F.col("component").alias("component_id"), "component_size")
 
