@@ -12,6 +12,7 @@ from graphprep.functions.text import (
     normal_numeric_id,
     shard_batch,
     shard_series,
+    serialize_value_list,
     shard_table,
     value_list,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "normal_numeric_id",
     "shard_batch",
     "shard_series",
+    "serialize_value_list",
     "shard_table",
     "value_list",
 ]

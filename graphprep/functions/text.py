@@ -82,3 +82,8 @@ def normal_numeric_id(id_text: Column | str) -> Column:
 def value_list(values: Column | str, sep: str = LIST_SEPARATOR) -> Column:
     """Serialize a list of strings joined by ``sep``, without escaping; '' for null or empty."""
     return F.coalesce(F.array_join(_col(values), sep), F.lit(""))
+
+
+def serialize_value_list(values: Column | str, sep: str = LIST_SEPARATOR) -> Column:
+    """Join a list of strings with ``sep``, without escaping ('' for null or empty)."""
+    return value_list(values, sep)

@@ -83,6 +83,25 @@ def _reason(catalog: EdgeCatalog) -> Column:
             .when(field("_fields", 1) == "", F.lit("empty_destination")))
 
 
+def filter_header_rows(lines: DataFrame) -> DataFrame:
+    """Keep data lines: the first character is an ASCII digit (drops headers anywhere in a file)."""
+    return lines.where(is_data_line("line"))
+
+
+def project_edge_fields(lines: DataFrame, catalog: EdgeCatalog) -> DataFrame:
+    """Data lines of the catalog's types split into edge_type, src, dst, property and ``well_formed``.
+
+    ``property`` is the third field for types that have one (null otherwise);
+    ``well_formed`` says the field count matches the header and the
+    destination is non-empty.
+    """
+    typed = _typed(filter_header_rows(lines), catalog, prune=True).where(F.col("edge_type").isNotNull())
+    ok = (F.size("_fields") == F.col("_width")) & (field("_fields", 1) != "")
+    return typed.select("edge_type", field("_fields", 0).alias("src"), field("_fields", 1).alias("dst"),
+                        F.when(F.col("_width") >= 3, field("_fields", 2)).alias("property"),
+                        F.coalesce(ok, F.lit(False)).alias("well_formed"), "file_name", "line_no")
+
+
 def parse_edges(lines: DataFrame, catalog: EdgeCatalog, keep_origin: bool = True) -> DataFrame:
     """Well-formed edges of the catalog's types, one row per line, repeats kept."""
     typed = _typed(lines, catalog, prune=True).where(F.col("edge_type").isNotNull())
@@ -161,6 +180,19 @@ def index_order(edges: DataFrame, group_cols=("edge_type",)) -> DataFrame:
     return with_positions(edges, order, list(group_cols))
 
 
+def cluster_by_vertex(edges: DataFrame, group_cols=("edge_type",), num_partitions: int | None = None) -> DataFrame:
+    """Edges laid out in index order: ranges of (group, src, dst, property), each sorted.
+
+    Reading the partitions one after another gives every vertex's edges
+    contiguously, in byte order of the source id. The layout is checkpointed,
+    so writers can stream it in order.
+    """
+    keys = list(group_cols) + [c for c in ("src", "dst", "property") if c in edges.columns]
+    ranged = (edges.repartitionByRange(num_partitions, *keys) if num_partitions
+              else edges.repartitionByRange(*keys))
+    return materialize(ranged.sortWithinPartitions(*keys))
+
+
 def undirected_links(edges: DataFrame) -> DataFrame:
     """Distinct unordered pairs (a < b in byte order) of different ids; self-loops dropped."""
     return (edges.where(F.col("src") != F.col("dst"))
