@@ -171,7 +171,7 @@ def approx_distinct_likers(spark: SparkSession, dataset_dir: str, lg_k: int = 14
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests
+# The same results stated as DuckDB SQL, for the tests
 # ---------------------------------------------------------------------------
 
 def _e(types):

@@ -28,7 +28,7 @@ def knows_links(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def typed_edges_sql(types: list[str] | None = None, origin: bool = False) -> str:
-    """DuckDB SQL of the well-formed edges of ``types``, used as a reference in tests."""
+    """DuckDB SQL of the well-formed edges of ``types``, used by the tests."""
     where = ""
     if types is not None:
         where = "AND c.edge_type IN (" + ", ".join(f"'{t}'" for t in types) + ")"

@@ -162,7 +162,7 @@ def edge_sample_per_type(spark: SparkSession, dataset_dir: str, k: int = 1000, s
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests
+# The same results stated as DuckDB SQL, for the tests
 # ---------------------------------------------------------------------------
 
 VERTEX_DEGREES_SQL = f"""

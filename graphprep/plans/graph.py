@@ -176,7 +176,7 @@ def persons_per_place(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests
+# The same results stated as DuckDB SQL, for the tests
 # ---------------------------------------------------------------------------
 
 KNOWS_TRIANGLE_COUNT_SQL = f"""

@@ -1,4 +1,4 @@
-"""Activity and degree jobs against reference SQL; sketches against exact counts."""
+"""Activity and degree jobs against DuckDB SQL; sketches against exact counts."""
 
 import math
 

@@ -1,4 +1,4 @@
-"""Graph jobs against reference SQL or brute-force Python versions on the same links."""
+"""Graph jobs against DuckDB SQL or brute-force Python versions on the same links."""
 
 from collections import Counter, defaultdict, deque
 
