@@ -57,3 +57,19 @@ def test_reverse_twice_is_identity_and_symmetrize_doubles(spark, small):
     both = E.symmetrize_edges(e)
     assert both.count() == 2 * e.count()
     assert both.exceptAll(E.reverse_edges(both)).count() == 0
+
+
+def test_plans_have_no_python_or_cartesian_steps(spark, small):
+    from graphprep.plans import activity, degrees, indexes, persons, quality
+    jobs = [indexes.edge_reverse_index, persons.merge_person_properties, quality.edge_type_profile,
+            activity.likes_received_per_creator, degrees.vertex_degrees, degrees.knows_degree]
+    for job in jobs:
+        plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+        for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert marker not in plan, (job.__name__, marker)
+
+
+def test_symmetrize_scans_once(spark, small):
+    e = edges_of(spark, small, ["person_knows_person"])
+    plan = E.symmetrize_edges(e)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
