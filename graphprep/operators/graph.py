@@ -110,20 +110,23 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     Iterates until the largest relative change of a rank is below ``tol``; the
     error is then at most about tol * d / (1 - d) relative.
     """
-    deg = adj.groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
-    deg = materialize(deg)
+    parts = int(adj.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    deg = materialize(adj.groupBy("id").agg(F.count(F.lit(1)).alias("deg")))
     n = deg.count()
-    edges = materialize(adj.join(deg, "id"))  # (id, nbr, deg of id)
+    # Links and ranks share one hash layout on id, so each round's join reads
+    # the links in place; only the contributions are shuffled.
+    edges = materialize(adj.join(deg, "id").repartition(parts, "id"))
     total_deg = deg.agg(F.sum("deg")).first()[0]
     # Start from the undamped stationary distribution (proportional to degree).
-    ranks = materialize(deg.select("id", (F.col("deg") / F.lit(float(total_deg))).alias("rank")))
+    ranks = materialize(deg.select("id", (F.col("deg") / F.lit(float(total_deg))).alias("rank"))
+                        .repartition(parts, "id"))
     base = (1.0 - damping) / n
     for _ in range(max_rounds):
         contrib = edges.join(ranks, "id").select(
             F.col("nbr").alias("id"), (F.col("rank") / F.col("deg")).alias("c"))
         new = contrib.groupBy("id").agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"))
         # Each new rank carries its relative change, so one pass gives both.
-        new = new.join(ranks.withColumnRenamed("rank", "old"), "id").select(
+        new = new.repartition(parts, "id").join(ranks.withColumnRenamed("rank", "old"), "id").select(
             "id", "rank", (F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"))
         new = materialize(new)
         change = new.agg(F.max("change")).first()[0]
