@@ -57,7 +57,7 @@ def shard_series(file_name: Column | str) -> Column:
 def shard_batch(file_name: Column | str) -> Column:
     """The <M> part of <table>_<N>_<M>.csv as a whole number (decimal, so long runs of digits fit)."""
     m = F.regexp_extract(_col(file_name), _SHARD_NAME, 3)
-    return F.when(m != "", m.cast("decimal(38,0)"))
+    return F.when(m != "", m.try_cast("decimal(38,0)"))
 
 
 def month_prefix(date_text: Column | str) -> Column:
