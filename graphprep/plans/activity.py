@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphprep.functions.text import month_prefix
+from graphprep.operators.pairs import shared_group_pairs
 from graphprep.plans.common import edges_of, typed_edges_sql
 from graphprep.sources import tables
 
@@ -128,18 +129,17 @@ def tag_popularity(spark: SparkSession, dataset_dir: str) -> DataFrame:
         "tag_id", "name", "tagclass_id", *[a for _, a in kinds], total.alias("total"))
 
 
-def tag_cooccurrence(spark: SparkSession, dataset_dir: str) -> DataFrame:
+def tag_cooccurrence(spark: SparkSession, dataset_dir: str, theta: int | None = None) -> DataFrame:
     """Pairs of different tags that share posts, with the number of shared posts.
 
-    The self-join is keyed by post, and a post carries few tags, so the pairs
-    formed per post stay small even when one tag is on very many posts.
+    Tags are members and posts are groups of ``shared_group_pairs``: posts with
+    few tags are self-joined, and a post carrying very many tags is compared
+    through tag signatures instead of pairing all its tags in one task.
     """
     pt = edges_of(spark, dataset_dir, ["post_hasTag_tag"]).select(
-        F.col("src").alias("post"), F.col("dst").alias("tag")).distinct()
-    a, b = pt.alias("a"), pt.alias("b")
-    pairs = a.join(b, (F.col("a.post") == F.col("b.post")) & (F.col("a.tag") < F.col("b.tag")))
-    return pairs.groupBy(F.col("a.tag").alias("tag_a"), F.col("b.tag").alias("tag_b")).agg(
-        F.count(F.lit(1)).alias("posts"))
+        F.col("dst").alias("member"), F.col("src").alias("grp"))
+    return shared_group_pairs(pt, 1, theta).select(
+        F.col("a").alias("tag_a"), F.col("b").alias("tag_b"), F.col("shared").cast("bigint").alias("posts"))
 
 
 def message_reply_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:

@@ -38,3 +38,9 @@ def test_similar_persons_recall_and_precision(spark, medium):
     want = [k for k, j in exact.items() if j >= 0.5]
     assert want
     assert sum(1 for k in want if k in got) >= 0.95 * len(want)
+
+
+@pytest.mark.parametrize("theta", [None, 1, 2])
+def test_tag_cooccurrence_with_heavy_posts(spark, small, theta):
+    from graphprep.plans import activity
+    compare_with_sql(activity.tag_cooccurrence(spark, small, theta=theta), activity.TAG_COOCCURRENCE_SQL, small)
