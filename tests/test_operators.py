@@ -73,3 +73,10 @@ def test_symmetrize_scans_once(spark, small):
     e = edges_of(spark, small, ["person_knows_person"])
     plan = E.symmetrize_edges(e)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_shard_name_filter_reaches_the_scan(spark, small):
+    e = edges_of(spark, small, ["person_likes_post"])
+    plan = e._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(file_name,person_likes_post_)" in plan
+    assert "line_no" not in plan.split("ReadSchema:")[1].split("\n")[0]
