@@ -19,8 +19,10 @@ def dataset(sf: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    import tempfile
     from graphprep.session import build_session
-    s = build_session("local[4]", shuffle_partitions=8)
+    s = build_session("local[4]", shuffle_partitions=8,
+                      **{"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-")})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
