@@ -204,5 +204,6 @@ def pack(pieces: DataFrame, capacity: int = 1024, length_col: str = "length",
         F.col("length").alias("_length"), (F.col("first") + F.col("k")).alias("_slot"),
         (F.col("sequence") + F.col("k")).alias("sequence_id"), "offset")
     ranked = _ranked(pieces, histogram, length_col, list(order))
-    return ranked.join(slots, (F.col(length_col) == F.col("_length")) & (F.col("_rank") == F.col("_slot"))).drop(
+    # There is a slot for every piece: the short list of runs must not pass for a small table.
+    return ranked.join(slots.hint("merge"), (F.col(length_col) == F.col("_length")) & (F.col("_rank") == F.col("_slot"))).drop(
         "_length", "_rank", "_slot")
