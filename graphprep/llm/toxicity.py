@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 EDGES = b".,;:!?\"'()[]{}<>*_-"
 #: Words whose features a task remembers before it starts afresh.
 CACHE_WORDS = 500_000
-MAX_FEATURES = 2_000
+MAX_FEATURES = 500
 
 
 def word_features(word: bytes) -> set[bytes]:
@@ -94,7 +94,7 @@ def choose_features(positive: list[bytes], unlabelled: list[bytes]) -> list[byte
     return sorted(surplus, key=lambda f: (-surplus[f], f))[:MAX_FEATURES]
 
 
-def fit_weights(pos: np.ndarray, unl: np.ndarray, prior: float, steps: int = 400,
+def fit_weights(pos: np.ndarray, unl: np.ndarray, prior: float, steps: int = 1500,
                 rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Minimise the non-negative corrected logistic risk by full-batch Adam."""
     x = np.vstack([pos, unl])
