@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from graphprep.session import local_frame, materialize
 
 #: Words whose ids a worker remembers before it starts afresh.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 600_000
 #: White space other than single spaces and newlines, which the word cut does not cover.
 _OTHER_SPACE = ["  ", "\n \n", *map(chr, [*range(9, 10), *range(11, 14), *range(28, 32), 133, 160, 5760,
                                           *range(8192, 8203), 8232, 8233, 8239, 8287, 12288])]
