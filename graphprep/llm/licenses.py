@@ -77,13 +77,15 @@ class LicenseIndex:
                 starts[wording].append(at - place)
         found = []
         for wording, begins in starts.items():
+            size = len(self.wordings[wording])
+            band = min(BAND, max(1, size // 4))  # narrower than a short wording, so repeats stay apart
             last = None
             for begin in sorted(begins):
-                if last is not None and begin - last <= BAND:
+                if last is not None and begin - last <= band:
                     continue  # the band around the earlier start covers this one
                 last = begin
-                matched, first, end = align(numbers, self.wordings[wording], begin)
-                coverage = matched / len(self.wordings[wording])
+                matched, first, end = align(numbers, self.wordings[wording], begin, band)
+                coverage = matched / size
                 if coverage >= min_coverage:
                     found.append((wording, matched, coverage, first, end))
         kept: list[tuple[int, int, float, int, int]] = []
