@@ -2,7 +2,7 @@
 
 The vocabulary is a rank file (one base64 token and its rank a line) that every
 worker reads from ``rank_file``. Token ids travel as binary columns of
-little-endian unsigned 32-bit integers.
+little-endian unsigned integers, 32 bits wide unless ``width`` says otherwise.
 
 A long text is cut where a space or newline follows other text. No token of the
 split pattern reaches over such a place, so the parts' ids join to the ids of
@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 #: Pre-tokenisation of the byte-level vocabularies this module reads.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARS = 1 << 17
+#: Rows that a task converts at once, which bounds its Python memory.
+ROWS_AT_ONCE = 256
 _SAFE = re.compile(r"\S(?=[ \n])")
 
 
@@ -51,17 +53,23 @@ def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_text(encoding, text: str | None) -> bytes:
-    return b"".join(np.array(encoding.encode_ordinary(p), dtype="<u4").tobytes() for p in safe_parts(text or ""))
+def encode_text(encoding, text: str | None, width: int = 4) -> bytes:
+    return b"".join(np.array(encoding.encode_ordinary(p), dtype=f"<u{width}").tobytes() for p in safe_parts(text or ""))
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
 
 
 def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text",
-           pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """(id, ids) with the token ids of every whole text."""
+           pattern: str = SPLIT_PATTERN, width: int = 4) -> DataFrame:
+    """(id, ids) with the token ids of every whole text, ``width`` bytes each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(rank_file, pattern)
-        for batch in batches:
-            ids = pa.array([encode_text(encoding, t) for t in batch.column(1).to_pylist()], pa.binary())
+        for batch in _slices(batches):
+            ids = pa.array([encode_text(encoding, t, width) for t in batch.column(1).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_col, "ids"])
 
     source = docs.select(id_col, text_col)
@@ -73,7 +81,7 @@ def decode(tokens: DataFrame, rank_file: str, id_col: str = "doc_id", ids_col: s
     """(id, ids, decoded) with the raw bytes that the ids stand for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(rank_file, pattern)
-        for batch in batches:
+        for batch in _slices(batches):
             raw = [encoding.decode_bytes(np.frombuffer(b or b"", dtype="<u4").tolist())
                    for b in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(raw, pa.binary())], [id_col, "ids", "decoded"])
