@@ -31,6 +31,20 @@ def test_text_line_numbers_survive_small_splits(spark):
     assert got == list(enumerate(expect))
 
 
+def test_text_lines_survive_a_changed_split(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="lines-"), "person_likes_post_0_0.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.writelines(f"{i}|{i}|made up for the test\n" for i in range(50_000))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        rows = read_lines(spark, path)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "90000")
+        got = sorted((r.line_no, r.line.split("|")[0]) for r in rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i, str(i)) for i in range(50_000)]
+
+
 def test_header_filter_and_projection(spark, odd):
     lines = tables.edge_lines(spark, odd)
     cat = tables.catalog(spark, odd)
