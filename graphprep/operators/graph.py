@@ -13,11 +13,14 @@ Frames:
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphprep.session import local_frame, materialize
 
+
 def _fingerprint(df: DataFrame, cols) -> tuple:
     """(rows, order-free checksum) of a set of rows, in one aggregation."""
     h = F.xxhash64(*cols).cast("decimal(38,0)")
@@ -46,8 +49,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(m.select("child", F.col("m").alias("parent"))).distinct()
 
 
-def connected_components(links: DataFrame, vertices: DataFrame | None = None,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(links: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """(id, component) where component is the smallest id connected to ``id``.
 
     ``links`` has columns (a, b); ``vertices`` (id) adds vertices without links,
@@ -56,14 +58,12 @@ def connected_components(links: DataFrame, vertices: DataFrame | None = None,
     e = materialize(links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")).distinct())
     last = _fingerprint(e, ["child", "parent"])
-    for _ in range(max_rounds):
+    while True:
         e = materialize(_small_star(_large_star(e)))
         now = _fingerprint(e, ["child", "parent"])
         if now == last:
             break
         last = now
-    else:
-        raise RuntimeError("connected components did not converge")
     labelled = e.select(F.col("child").alias("id"), F.col("parent").alias("component"))
     roots = e.select(F.col("parent").alias("id")).distinct().withColumn("component", F.col("id"))
     out = labelled.unionByName(roots.join(labelled.select("id"), "id", "left_anti"))
@@ -83,12 +83,12 @@ def with_component_size(labels: DataFrame, component_col: str = "component") ->
 # Breadth-first search
 # ---------------------------------------------------------------------------
 
-def bfs_distances(adj: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
+def bfs_distances(adj: DataFrame, source: str) -> DataFrame:
     """(id, distance) of every vertex reachable from ``source``."""
     spark = adj.sparkSession
     visited = local_frame(spark, [(source, 0)], "id string, distance int")
     frontier = visited.select("id")
-    for d in range(1, max_rounds):
+    for d in count(1):
         nxt = (frontier.join(adj, "id").select(F.col("nbr").alias("id")).distinct()
                .join(visited.select("id"), "id", "left_anti"))
         nxt = materialize(nxt)
@@ -103,8 +103,7 @@ def bfs_distances(adj: DataFrame, source: str, max_rounds: int = 10_000) -> Data
 # PageRank (undirected, no dangling vertices since every vertex has a link)
 # ---------------------------------------------------------------------------
 
-def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-             max_rounds: int = 500) -> DataFrame:
+def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """(id, rank) fixed point of rank(v) = (1-d)/N + d * sum rank(u)/deg(u) over neighbours.
 
     Iterates until the largest relative change of a rank is below ``tol``; the
@@ -121,7 +120,7 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     ranks = materialize(deg.select("id", (F.col("deg") / F.lit(float(total_deg))).alias("rank"))
                         .repartition(parts, "id"))
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    while True:
         contrib = edges.join(ranks, "id").select(
             F.col("nbr").alias("id"), (F.col("rank") / F.col("deg")).alias("c"))
         new = contrib.groupBy("id").agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"))
@@ -142,9 +141,9 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-6,
 # core number.
 # ---------------------------------------------------------------------------
 
-def core_numbers(adj: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def core_numbers(adj: DataFrame) -> DataFrame:
     est = materialize(adj.groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("core")))
-    for _ in range(max_rounds):
+    while True:
         nb = adj.join(est.select(F.col("id").alias("nbr"), F.col("core").alias("e")), "nbr")
         # Per vertex, one row per distinct neighbour estimate, then the h-index.
         cnt = nb.groupBy("id", "e").agg(F.count(F.lit(1)).alias("k"))
@@ -204,7 +203,7 @@ def triangles(links: DataFrame) -> DataFrame:
 # Pointer jumping over parent links (reply chains)
 # ---------------------------------------------------------------------------
 
-def chain_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_roots(parents: DataFrame) -> DataFrame:
     """Follow single-parent chains to a terminal.
 
     ``parents`` has one row per node: (node, target, terminal, dist, ok) where
@@ -216,9 +215,9 @@ def chain_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     n = parents.count()
     state = materialize(parents.select(
-        "node", "target", F.col("terminal").alias("done"), F.col("dist").cast("int").alias("dist"),
+        "node", "target", F.col("terminal").alias("done"), F.col("dist").cast("bigint").alias("dist"),
         F.col("ok")))
-    for _ in range(max_rounds):
+    while True:
         pending = state.where(F.col("ok") & ~F.col("done"))
         if pending.isEmpty():
             break
@@ -242,7 +241,7 @@ def chain_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
 # Transitive closure with shortest distances (breadth-first, semi-naive)
 # ---------------------------------------------------------------------------
 
-def ancestor_closure(parent: DataFrame, include_self: bool = False, max_rounds: int = 10_000) -> DataFrame:
+def ancestor_closure(parent: DataFrame, include_self: bool = False) -> DataFrame:
     """(node, ancestor, distance) for every ancestor reachable by parent steps.
 
     ``parent`` has columns (node, parent). A node is never its own ancestor
@@ -252,7 +251,7 @@ def ancestor_closure(parent: DataFrame, include_self: bool = False, max_rounds:
     step = materialize(step)
     closure = materialize(step.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance")))
     frontier = closure
-    for d in range(2, max_rounds):
+    for d in count(2):
         nxt = (frontier.join(step.select(F.col("node").alias("ancestor"), F.col("parent").alias("up")), "ancestor")
                .select("node", F.col("up").alias("ancestor"))
                .where(F.col("node") != F.col("ancestor")).distinct()
