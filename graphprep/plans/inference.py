@@ -3,7 +3,7 @@
 Each job trains on what the data already states and scores what it does not:
 
 * link prediction learns from links formed before 2012 which friend-of-friend
-  pairs become linked later (logistic regression over neighbourhood features);
+  pairs become linked next (logistic regression over neighbourhood features);
 * city inference votes with the cities of acquaintances and the usual cities
   of the person's forums and interests;
 * language inference scores each language by its share among acquaintances
@@ -26,7 +26,8 @@ from graphprep.plans.degrees import knows_distinct_pairs
 from graphprep.session import materialize
 from graphprep.sources import tables
 
-SPLIT_CUTOFF = "2012"  # links first seen before this year are the training graph
+LEARNED_FROM = "2011"  # links of this year are the labels of the training pairs
+SCORED_FROM = "2012"  # pairs of the graph before this year are scored
 
 
 # Share of labelled rows set aside to choose weights and measure quality.
@@ -48,24 +49,12 @@ def _home_city(spark, dataset_dir):
 # Link prediction
 # ---------------------------------------------------------------------------
 
-def knows_link_prediction(spark: SparkSession, dataset_dir: str, candidates_per_person: int = 20) -> DataFrame:
-    """Score friend-of-friend pairs of the pre-2012 graph for becoming acquainted later.
-
-    Columns: person_a, person_b, common_neighbours, jaccard, score (probability),
-    became_acquainted (label), held_out (not used for training).
-    """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    pairs = knows_distinct_pairs(spark, dataset_dir).select(
-        F.col("person_a").alias("a"), F.col("person_b").alias("b"), "first_date")
-    pairs = materialize(pairs)
-    train_links = pairs.where(F.col("first_date") < SPLIT_CUTOFF).select("a", "b")
-    later = pairs.where(F.col("first_date") >= SPLIT_CUTOFF).select("a", "b", F.lit(1.0).alias("label"))
-    adj = materialize(link_adjacency(train_links))
+def _candidate_features(spark, dataset_dir, pairs: DataFrame, since: str, per_person: int) -> DataFrame:
+    """Friend-of-friend pairs of the graph before ``since``: features, and whether they linked later."""
+    adj = materialize(link_adjacency(pairs.where(F.col("first_date") < since).select("a", "b")))
+    later = pairs.where(F.col("first_date") >= since).select("a", "b", F.lit(1.0).alias("label"))
     deg = adj.groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
-    cand = friend_candidates(adj, candidates_per_person).select(
+    cand = friend_candidates(adj, per_person).select(
         F.least("id", "candidate").alias("a"), F.greatest("id", "candidate").alias("b"), "common").distinct()
     city = _home_city(spark, dataset_dir)
     browser = tables.persons(spark, dataset_dir).groupBy("id").agg(F.min("browser_used").alias("browser"))
@@ -76,23 +65,43 @@ def knows_link_prediction(spark: SparkSession, dataset_dir: str, candidates_per_
          .join(browser.select(F.col("id").alias("a"), F.col("browser").alias("ba")), "a", "left")
          .join(browser.select(F.col("id").alias("b"), F.col("browser").alias("bb")), "b", "left")
          .join(later, ["a", "b"], "left"))
-    f = f.select(
+    return f.select(
         "a", "b", F.col("common").cast("double").alias("common"),
         (F.col("common") / (F.col("da") + F.col("db") - F.col("common"))).alias("jaccard"),
         F.log1p(F.col("da") * F.col("db")).alias("pref"),
         F.coalesce((F.col("ca") == F.col("cb")).cast("double"), F.lit(0.0)).alias("same_city"),
         F.coalesce((F.col("ba") == F.col("bb")).cast("double"), F.lit(0.0)).alias("same_browser"),
-        F.coalesce("label", F.lit(0.0)).alias("label"),
-        _held_out("a", "b").alias("held_out"))
-    f = materialize(VectorAssembler(
-        inputCols=["common", "jaccard", "pref", "same_city", "same_browser"], outputCol="features").transform(f))
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(f.where(~F.col("held_out")))
-    scored = model.transform(f)
+        F.coalesce("label", F.lit(0.0)).alias("label"))
+
+
+def knows_link_prediction(spark: SparkSession, dataset_dir: str, candidates_per_person: int = 20) -> DataFrame:
+    """Score friend-of-friend pairs of the pre-2012 graph for becoming acquainted later.
+
+    The model learns from the graph before 2011 which pairs linked during 2011.
+    No link from 2012 on takes part in training, so all scored pairs are held out.
+
+    Columns: person_a, person_b, common_neighbours, jaccard, score (probability),
+    became_acquainted (whether they linked from 2012 on), held_out.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    pairs = materialize(knows_distinct_pairs(spark, dataset_dir).select(
+        F.col("person_a").alias("a"), F.col("person_b").alias("b"), "first_date"))
+    gather = VectorAssembler(
+        inputCols=["common", "jaccard", "pref", "same_city", "same_browser"], outputCol="features")
+    known = pairs.where(F.col("first_date") < SCORED_FROM)
+    train = materialize(gather.transform(_candidate_features(spark, dataset_dir, known, LEARNED_FROM, candidates_per_person)))
+    scored = gather.transform(_candidate_features(spark, dataset_dir, pairs, SCORED_FROM, candidates_per_person))
+    score = F.lit(0.0)
+    if not train.isEmpty():
+        scored = LogisticRegression(maxIter=50, regParam=0.01).fit(train).transform(scored)
+        score = vector_to_array("probability")[1]
     return scored.select(
         F.col("a").alias("person_a"), F.col("b").alias("person_b"),
-        F.col("common").cast("bigint").alias("common_neighbours"), "jaccard",
-        vector_to_array("probability")[1].alias("score"),
-        (F.col("label") == 1.0).alias("became_acquainted"), "held_out")
+        F.col("common").cast("bigint").alias("common_neighbours"), "jaccard", score.alias("score"),
+        (F.col("label") == 1.0).alias("became_acquainted"), F.lit(True).alias("held_out"))
 
 
 # ---------------------------------------------------------------------------
