@@ -15,81 +15,56 @@ earlier ``sequence_id`` and ``offset`` columns are replaced.
 from __future__ import annotations
 
 import math
-import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphprep.llm.bpe import SPLIT_PATTERN, safe_parts
 from graphprep.session import local_frame, materialize
 
 #: Words whose ids a worker remembers before it starts afresh.
 CACHE_WORDS = 600_000
-#: White space other than single spaces and newlines, which the word cut does not cover.
-_OTHER_SPACE = ["  ", "\n \n", *map(chr, [*range(9, 10), *range(11, 14), *range(28, 32), 133, 160, 5760,
-                                          *range(8192, 8203), 8232, 8233, 8239, 8287, 12288])]
 SLOTS_AT_ONCE = 100_000
+_words = regex.compile(SPLIT_PATTERN).findall
+#: Byte-level vocabularies write these bytes as themselves and number all others from character 256 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 
-class WordEncoder:
-    """Ids of a byte-level tokenizer file, each distinct word encoded once.
+class WordEncoder(dict):
+    """Ids of a byte-level tokenizer file by word, each remembered once encoded.
 
-    The vocabulary's pre-tokeniser binds a single space to the word after it, so
-    a text cut before such spaces encodes word by word. Texts with other runs of
-    white space are encoded whole.
+    Words are the matches of the vocabulary's split pattern. Merges never cross
+    them, so a text's ids are those of its words in order. The tokenizer's model
+    encodes a word directly, at half the cost of its way through whole texts.
     """
 
     def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+        super().__init__()
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-        self._marks: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words with a space before them.
-
-        Letters and the marks after them are always separate tokens, so a word
-        is encoded once for all the marks that follow it.
-        """
-        known, marks = self._known, self._marks
-        stems = {w: s if (s := w.rstrip(".,!?;:")) and s[-1].isalpha() else w for w in words}
-        fresh = [s for s in set(stems.values()) if s not in known]
-        known.update(zip(fresh, self._encode([" " + s for s in fresh])))
-        for word, stem in stems.items():
-            if len(stem) < len(word):
-                mark = word[len(stem):]
-                if mark not in marks:
-                    if len(marks) > CACHE_WORDS:
-                        marks.clear()
-                    marks[mark] = self._encode([mark])[0]
-                known[word] = known[stem] + marks[mark]
+        self._model = Tokenizer.from_file(tokenizer_file).model
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        ids = self[word] = array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if text.endswith("\n ") or any(s in text for s in _OTHER_SPACE):
-            return self._encode([text])[0]
-        # The space goes to the front of its word; only the first word has none.
-        first, *rest = text.split(" ")
-        known = self._known
-        if len(known) > CACHE_WORDS:
-            known.clear()
-        fresh = [w for w in set(rest) if w not in known]
-        if fresh:
-            self._learn(fresh)
-        return (self._encode([first])[0] if first else b"") + b"".join(map(known.__getitem__, rest))
+        found = []
+        for part in safe_parts(text):
+            if len(self) > CACHE_WORDS:
+                self.clear()
+            found.append(b"".join(map(self.__getitem__, _words(part))))
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)

@@ -113,6 +113,19 @@ def test_bpe_round_trip_and_cut_texts(docs, none, texts):
     assert bpe.encode(none, ranks).count() == 0
 
 
+def test_words_encode_like_whole_texts(texts):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    plain.encode_special_tokens = True
+    encoder = packing.WordEncoder(tokenizer("byte_bpe_50k.json"))
+    # Every character beside letters, digits, marks and white space shows how each library classes it.
+    signs = [chr(c) for c in range(0x32400) if not 0xD800 <= c < 0xE000]
+    odd = ["".join(f"a{c}1{c}! {c} \n{c}" for c in signs[i:i + 1000]) for i in range(0, len(signs), 1000)]
+    for text in [*filter(None, texts), *odd, "it's  <|endoftext|>\n\n\n \tx \n ", "a" * 300]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(docs, none, texts):
     from tokenizers import Tokenizer
 
