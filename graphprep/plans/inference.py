@@ -16,7 +16,7 @@ gets a prediction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphprep.operators.edges import link_adjacency
@@ -121,7 +121,6 @@ def person_city_inference(spark: SparkSession, dataset_dir: str) -> DataFrame:
     Columns: person_id, predicted_city_id, score, known_city_id, held_out.
     """
     city = materialize(_home_city(spark, dataset_dir).withColumn("held_out", _held_out("id")))
-    visible = city.where(~F.col("held_out")).select("id", "city")
     e = edges_of(spark, dataset_dir, ["person_knows_person", "forum_hasMember_person", "person_hasInterest_tag"])
     links = e.where((F.col("edge_type") == "person_knows_person") & (F.col("src") != F.col("dst"))).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
@@ -131,37 +130,40 @@ def person_city_inference(spark: SparkSession, dataset_dir: str) -> DataFrame:
     interest = e.where(F.col("edge_type") == "person_hasInterest_tag").select(
         F.col("src").alias("id"), F.col("dst").alias("grp")).distinct()
 
-    knows_votes = (adj.join(visible.select(F.col("id").alias("nbr"), "city"), "nbr")
-                   .groupBy("id", "city").agg(F.count(F.lit(1)).alias("v")).withColumn("kind", F.lit("knows")))
-    votes = [knows_votes]
-    for kind, rel in (("forum", member), ("tag", interest)):
-        usual = _modal(rel.join(visible, "id"), "grp")
-        votes.append(rel.join(usual, "grp").groupBy("id", "city").agg(F.count(F.lit(1)).alias("v"))
-                     .withColumn("kind", F.lit(kind)))
-    all_votes = materialize(votes[0].unionByName(votes[1]).unionByName(votes[2]))
-    wide = all_votes.groupBy("id", "city").pivot("kind", ["knows", "forum", "tag"]).agg(F.sum("v")).na.fill(0)
-    wide = materialize(wide)
-
-    def predict(wf, wt):
-        s = F.col("knows") + F.lit(wf) * F.col("forum") + F.lit(wt) * F.col("tag")
-        best = Window.partitionBy("id").orderBy(F.col("score").desc(), F.col("city").asc())
-        return (wide.withColumn("score", s).withColumn("_r", F.row_number().over(best))
-                .where("_r = 1").select("id", F.col("city").alias("predicted"), "score"))
+    def votes(known: DataFrame) -> DataFrame:
+        """(id, city, knows, forum, tag): how many of each relation speak for a city."""
+        found = (adj.join(known.select(F.col("id").alias("nbr"), "city"), "nbr")
+                 .groupBy("id", "city").agg(F.count(F.lit(1)).alias("v")).withColumn("kind", F.lit("knows")))
+        for kind, rel in (("forum", member), ("tag", interest)):
+            usual = _modal(rel.join(known, "id"), "grp")
+            found = found.unionByName(rel.join(usual, "grp").groupBy("id", "city").agg(
+                F.count(F.lit(1)).alias("v")).withColumn("kind", F.lit(kind)))
+        return found.groupBy("id", "city").pivot("kind", ["knows", "forum", "tag"]).agg(F.sum("v")).na.fill(0)
 
     test = city.where("held_out").select("id", F.col("city").alias("known"))
-    best_w, best_acc = (1.0, 1.0), -1.0
-    for wf in (0.0, 0.25, 0.5, 1.0, 2.0):
-        for wt in (0.0, 0.25, 0.5, 1.0):
-            acc = (test.join(predict(wf, wt), "id", "left")
-                   .agg(F.avg((F.col("predicted") == F.col("known")).cast("double"))).first()[0]) or 0.0
-            if acc > best_acc:
-                best_w, best_acc = (wf, wt), acc
-    pred = predict(*best_w)
+    # Held-out persons are judged by the other labels alone; everyone else's city is predicted from all labels.
+    unseen = materialize(votes(city.where(~F.col("held_out")).select("id", "city")).join(test.select("id"), "id", "left_semi"))
+    score = F.col("knows") + F.col("w.forum") * F.col("forum") + F.col("w.tag") * F.col("tag")
+    best_city = F.min_by("city", F.struct((-F.col("score")).alias("order"), "city"))
+
+    settings = F.array(*[F.struct(F.lit(wf).alias("forum"), F.lit(wt).alias("tag"))
+                         for wf in (0.0, 0.25, 0.5, 1.0, 2.0) for wt in (0.0, 0.25, 0.5, 1.0)])
+    tried = (unseen.withColumn("w", F.explode(settings)).withColumn("score", score)
+             .groupBy("id", "w").agg(best_city.alias("predicted")).join(test, "id")
+             .groupBy("w").agg(F.count_if(F.col("predicted") == F.col("known")).alias("right")))
+    best = tried.orderBy(F.desc("right"), "w").first()
+    forum, tag = best["w"] if best else (1.0, 1.0)
+    rest = votes(city.select("id", "city")).join(test.select("id"), "id", "left_anti")
+    pred = (unseen.unionByName(rest).withColumn("w", F.struct(F.lit(forum).alias("forum"), F.lit(tag).alias("tag")))
+            .withColumn("score", score).groupBy("id").agg(best_city.alias("predicted"), F.max("score").alias("score")))
+    # A person without any relation gets the most common city, with score 0.
+    common = city.where(~F.col("held_out")).groupBy("city").count().orderBy(F.desc("count"), "city").first()
     people = tables.persons(spark, dataset_dir).select("id").distinct()
     return (people.join(pred, "id", "left").join(city, "id", "left")
-            .select(F.col("id").alias("person_id"), F.col("predicted").alias("predicted_city_id"),
-                    F.col("score").cast("double").alias("score"), F.col("city").alias("known_city_id"),
-                    F.coalesce("held_out", F.lit(False)).alias("held_out")))
+            .select(F.col("id").alias("person_id"),
+                    F.coalesce("predicted", F.lit(common["city"] if common else None)).alias("predicted_city_id"),
+                    F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
+                    F.col("city").alias("known_city_id"), F.coalesce("held_out", F.lit(False)).alias("held_out")))
 
 
 # ---------------------------------------------------------------------------

@@ -17,6 +17,7 @@ def test_link_prediction_ranks_future_links_higher(spark, medium):
 def test_city_inference_beats_most_common_city(spark, medium):
     df = inference.person_city_inference(spark, medium)
     assert df.count() == df.select("person_id").distinct().count()
+    assert df.where("predicted_city_id IS NULL").count() == 0
     test = df.where("held_out")
     acc = test.agg(F.avg((F.col("predicted_city_id") == F.col("known_city_id")).cast("double"))).first()[0]
     top = (df.where("known_city_id IS NOT NULL AND NOT held_out").groupBy("known_city_id").count()
