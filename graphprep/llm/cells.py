@@ -6,10 +6,11 @@ home there. It also visits each later cell whose border is close enough for a
 partner to lie behind it. Large cells are cut into blocks that meet in tasks of
 their own, so no cell has to fit in one task.
 
-A pair at the threshold lies ``sqrt(2 - 2 * threshold)`` apart. Crossing a border
-takes the part of this distance that points across it, of which ``spread``
-standard deviations are allowed for. ``spread=None`` allows for all of it: then
-no pair can be missed, at the cost of many more visits.
+A pair at the threshold lies ``sqrt(2 - 2 * threshold)`` apart, so no partner lies
+farther behind a border, and no pair is missed. A number as ``spread`` saves visits
+where vectors vary in all directions alike: it allows only for so many standard
+deviations of the part of this distance that points across the border. Vectors
+that vary in few directions lose links by it.
 
 Defined cases: vectors that are null, zero or hold null or non-finite components
 link with nothing and are kept, as are those of another than the most frequent
@@ -105,7 +106,7 @@ def _compare(threshold: float):
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9,
-                    spread: float | None = 5.0, cell_rows: int = CELL_ROWS, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+                    spread: float | None = None, cell_rows: int = CELL_ROWS, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """(id, n_links, component_id, kept) for every row; the smallest id of a component is kept.
 
     ``n_links`` counts the other rows with a cosine of at least ``threshold``.

@@ -212,6 +212,16 @@ def test_similar_vectors_match_all_pairs(vectors, spread, monkeypatch):
     assert cells.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_similar_vectors_that_vary_in_few_directions(spark):
+    rng = np.random.default_rng(8)
+    x = (rng.normal(size=(1500, 3)) @ rng.normal(size=(3, 64))).astype(np.float32)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>")
+    got = {r["id"]: r["n_links"] for r in cells.near_duplicates(frame, cell_rows=150).collect()}
+    assert sum(got.values()) == near.sum() - len(x)
+
+
 def test_license_wordings_with_changes(spark):
     mit = licenses.LICENSE_TEXTS[2][1]
     changed = mit.replace("publish, ", "").replace("furnished", "given")
