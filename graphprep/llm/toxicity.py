@@ -7,7 +7,9 @@ known share of toxic texts in it (the class prior) corrects for the toxic ones
 among them, and the corrected negative risk is kept from falling below zero.
 
 Features are stretches of five bytes inside words, with word ends marked, and
-whole words, so unseen inflections of an abusive stem count too. Only features
+whole words, so unseen inflections of an abusive stem count too. Words end at
+white space alone: in scripts without it a whole sentence is one word, and all of
+its stretches count. Only features
 clearly more frequent among the confirmed texts than in the corpus are kept,
 which leaves most words of a long clean text without any weight.
 
@@ -19,7 +21,7 @@ Columns other than the id and text pass through unchanged.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +32,17 @@ from pyspark.sql import types as T
 EDGES = b".,;:!?\"'()[]{}<>*_-"
 #: Words whose features a task remembers before it starts afresh.
 CACHE_WORDS = 500_000
+#: Longer words, in bytes, hardly ever come again and are not remembered.
+CACHE_WORD_BYTES = 64
 MAX_FEATURES = 500
 
 
-def word_features(word: bytes) -> set[bytes]:
+def word_features(word: bytes) -> Iterator[bytes]:
     """The marked word and its stretches of five bytes."""
-    marked = b"^" + word.strip(EDGES)[:64] + b"$"
-    return {marked, *(marked[i:i + 5] for i in range(len(marked) - 4))}
+    marked = b"^" + word.strip(EDGES) + b"$"
+    yield marked
+    for i in range(len(marked) - 4):
+        yield marked[i:i + 5]
 
 
 def _words(text: bytes) -> set[bytes]:
@@ -60,7 +66,9 @@ class Vocabulary:
         for w in _words(text):
             hit = known.get(w)
             if hit is None:
-                hit = known[w] = tuple(self._number[f] for f in word_features(w) if f in self._number)
+                hit = tuple({self._number[f] for f in word_features(w) if f in self._number})
+                if len(w) <= CACHE_WORD_BYTES:
+                    known[w] = hit
             if hit:
                 found.update(hit)
         return found

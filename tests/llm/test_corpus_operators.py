@@ -269,3 +269,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert wrong <= 6 and got[1000] == got[1001] < 0.7 and all(0 <= s <= 1 for s in got.values())
     assert toxicity.learn(seen, spark.createDataFrame([], "doc_id bigint, toxic int")) is None
     assert docs.select(toxicity.toxicity(F.col("text"), None).alias("s")).agg(F.max("s")).first()[0] == 0.0
+
+
+def test_toxicity_far_inside_unspaced_text():
+    # The abusive word and all other text are made up for the test.
+    rng = random.Random(9)
+    run = lambda: "".join(rng.choices("天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往", k=60))
+    clean = [run().encode() for _ in range(200)]
+    toxic = [(run() + "坏坏虫" + run()).encode() for _ in range(100)]
+    model = toxicity.train([(t, 1) for t in toxic[:50]] + [(t, 0) for t in clean[:50]], clean[50:150] + toxic[50:60], 0.7, 0.1)
+    score = toxicity.scorer(model)
+    assert min(map(score, toxic[60:])) >= 0.7 > max(map(score, clean[150:]))
