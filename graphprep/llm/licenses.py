@@ -5,7 +5,9 @@ one with the smallest hash enters an inverted index (winnowing, Schleimer et
 al., SIGMOD 2003), so any long enough stretch of a wording holds an indexed run.
 Runs of a document found in the index name the wording and the place where it
 would begin. There the two are aligned word by word within a band, which gives
-the matched share of the wording and the span it covers.
+the matched share of the wording and the span it covers. Whole licences share
+common phrases with any text, so places with fewer known runs than the least
+share needs are not aligned.
 
 Defined cases: null and empty texts contain nothing. A wording that occurs
 several times is reported each time. Of overlapping finds the one with the most
@@ -15,7 +17,9 @@ columns are ignored.
 
 from __future__ import annotations
 
+import math
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -70,7 +74,9 @@ class LicenseIndex:
         """(wording, matched words, coverage, first word, last word) of every find, in text order."""
         numbers = np.array(list(map(self.words.get, words := plain_words(text), [0] * len(words))), dtype=np.int64)
         codes = self.codes(numbers)
-        hits = np.flatnonzero(np.isin(codes, self.keys))
+        hits = np.flatnonzero(codes)
+        place = np.minimum(np.searchsorted(self.keys, codes[hits]), len(self.keys) - 1)
+        hits = hits[self.keys[place] == codes[hits]] if len(self.keys) else hits[:0]
         starts: dict[int, list[int]] = defaultdict(list)
         for at in hits.tolist():
             for wording, place in self.runs[int(codes[at])]:
@@ -78,11 +84,16 @@ class LicenseIndex:
         found = []
         for wording, begins in starts.items():
             size = len(self.wordings[wording])
-            band = min(BAND, max(1, size // 4))  # narrower than a short wording, so repeats stay apart
+            # Narrower than a short wording, so repeats stay apart; wider for whole licences, where small changes add up.
+            band = min(max(BAND, size // 200), max(1, size // 4))
+            least = least_runs(size, min_coverage, band)
             last = None
-            for begin in sorted(begins):
+            begins.sort()
+            for begin in begins:
                 if last is not None and begin - last <= band:
                     continue  # the band around the earlier start covers this one
+                if least > 1 and bisect_right(begins, begin + band) - bisect_left(begins, begin - band) < least:
+                    continue
                 last = begin
                 matched, first, end = align(numbers, self.wordings[wording], begin, band)
                 coverage = matched / size
@@ -95,6 +106,17 @@ class LicenseIndex:
         return sorted(kept, key=lambda f: f[3])
 
 
+def least_runs(size: int, min_coverage: float, band: int) -> int:
+    """Fewest indexed runs that stay whole where enough of a wording of ``size`` words is matched.
+
+    Every word left out or changed, and up to ``2 * band`` added ones, part the
+    matched words into stretches. Each stretch may lose the runs at its ends.
+    """
+    matched = math.ceil(min_coverage * size - 1e-9)
+    stretches = size - matched + 1 + 2 * band
+    return max(1, (matched - stretches * (RUN_WORDS + WINDOW - 2)) // WINDOW)
+
+
 def align(text: np.ndarray, wording: np.ndarray, begin: int, band: int = BAND) -> tuple[int, int, int]:
     """Most words matched in order within ``band`` of the diagonal at ``begin``, and the span of the match.
 

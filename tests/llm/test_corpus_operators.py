@@ -235,6 +235,20 @@ def test_license_wordings_with_changes(spark):
     assert 0.95 < long["coverage"] < 1 and long["found"].startswith("Permission is") and long["found"].endswith("Software")
 
 
+def test_rights_notices_and_whole_licenses():
+    index = licenses.LicenseIndex(licenses.LICENSE_TEXTS)
+    found = lambda text: [index.names[f[0]] for f in index.find(text.encode(), 0.8)]
+    assert found("Some text.\nAll rights reserved.\nMore.") == ["all-rights-reserved"]
+    bodies = [(name, text) for name, text in licenses.LICENSE_TEXTS if len(text) > 5000]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "MPL-2.0", "EPL-2.0"} <= {name for name, _ in bodies}
+    for name, text in bodies:
+        words = text.split()
+        changed = " ".join(w for i, w in enumerate(words) if i % 400)  # a few words left out
+        assert found("Preface. " + changed + " End.") == [name]
+    for name, text in licenses.LICENSE_TEXTS:
+        assert name in found(text)
+
+
 def test_token_files_count_documents_over_blocks(spark, tmp_path):
     rng = random.Random(4)
     for name, tail in (("a", 0), ("b", 7)):
