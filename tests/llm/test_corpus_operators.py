@@ -249,7 +249,10 @@ def test_rights_notices_and_whole_licenses():
         assert name in found(text)
 
 
-def test_token_files_count_documents_over_blocks(spark, tmp_path):
+@pytest.mark.parametrize("ranges", [True, False])
+def test_token_files_count_documents_over_blocks(spark, tmp_path, ranges, monkeypatch):
+    if not ranges:
+        monkeypatch.setattr(token_files, "_opens", lambda path: False)
     rng = random.Random(4)
     for name, tail in (("a", 0), ("b", 7)):
         sizes = [rng.choice([0, 1, 3, 40, 900]) for _ in range(80)]
@@ -262,6 +265,15 @@ def test_token_files_count_documents_over_blocks(spark, tmp_path):
         assert [r["start"] for r in rows] == [sum(sizes[:i]) + i for i in range(len(rows))]
 
 
+def test_token_file_above_two_gigabytes(spark, tmp_path):
+    with open(tmp_path / "large file", "wb") as file:  # all but the separators is a hole that takes no disk space
+        for at in (5, (1 << 30) + 7):
+            file.seek(2 * at)
+            file.write((60_000).to_bytes(2, "little"))
+    rows = token_files.document_lengths(spark, str(tmp_path), 60_000, block_bytes=1 << 24).orderBy("document").collect()
+    assert [(r["start"], r["n_tokens"], r["closed"]) for r in rows] == [(0, 5, True), (6, (1 << 30) + 1, True)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Abusive stems and all other words are made up for the test.
     rng = random.Random(6)
