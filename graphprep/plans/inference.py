@@ -182,32 +182,37 @@ def person_language_inference(spark: SparkSession, dataset_dir: str) -> DataFram
               .where(F.col("lang") != "").distinct().join(people, "id", "left_semi"))
     speaks = materialize(speaks)
     labelled = speaks.select("id").distinct().withColumn("held_out", _held_out("id"))
-    visible = speaks.join(labelled.where(~F.col("held_out")), "id", "left_semi")
     links = edges_of(spark, dataset_dir, ["person_knows_person"]).where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     adj = link_adjacency(links)
-    vis_people = visible.select("id").distinct()
-    # Share of acquaintances (with visible languages) speaking each language.
-    nb_total = adj.join(vis_people.withColumnRenamed("id", "nbr"), "nbr").groupBy("id").agg(
-        F.count(F.lit(1)).alias("nt"))
-    nb = (adj.join(visible.withColumnRenamed("id", "nbr"), "nbr").groupBy("id", "lang")
-          .agg(F.count(F.lit(1)).alias("nk")).join(nb_total, "id")
-          .select("id", "lang", (F.col("nk") / F.col("nt")).alias("nb_share")))
-    # Share of the city's residents (with visible languages) speaking each language, leaving the person out.
     home = _home_city(spark, dataset_dir)
-    city_lang = visible.join(home, "id").groupBy("city", "lang").agg(F.count(F.lit(1)).alias("ck"))
-    city_total = vis_people.join(home, "id").groupBy("city").agg(F.count(F.lit(1)).alias("ct"))
-    own = visible.select("id", "lang", F.lit(1).alias("mine"))
-    is_vis = vis_people.select("id", F.lit(1).alias("vis"))
-    cs = (home.join(city_lang, "city").join(city_total, "city")
-          .join(own, ["id", "lang"], "left").join(is_vis, "id", "left")
-          .select("id", "lang",
-                  ((F.col("ck") - F.coalesce("mine", F.lit(0)))
-                   / F.greatest(F.col("ct") - F.coalesce("vis", F.lit(0)), F.lit(1))).alias("city_share")))
-    feats = materialize(nb.join(cs, ["id", "lang"], "full").na.fill(0.0, ["nb_share", "city_share"])
-                        .join(speaks.select("id", "lang", F.lit(True).alias("truth")), ["id", "lang"], "left"))
-    test = feats.join(labelled.where("held_out"), "id", "left_semi")
-    truth_n = speaks.join(labelled.where("held_out"), "id", "left_semi").count()
+
+    def shares(known: DataFrame) -> DataFrame:
+        """(id, lang, nb_share, city_share): how many of those with known languages speak each one."""
+        speakers = known.select("id").distinct()
+        nb_total = adj.join(speakers.withColumnRenamed("id", "nbr"), "nbr").groupBy("id").agg(
+            F.count(F.lit(1)).alias("nt"))
+        nb = (adj.join(known.withColumnRenamed("id", "nbr"), "nbr").groupBy("id", "lang")
+              .agg(F.count(F.lit(1)).alias("nk")).join(nb_total, "id")
+              .select("id", "lang", (F.col("nk") / F.col("nt")).alias("nb_share")))
+        # Residents of the person's city, leaving the person out.
+        city_lang = known.join(home, "id").groupBy("city", "lang").agg(F.count(F.lit(1)).alias("ck"))
+        city_total = speakers.join(home, "id").groupBy("city").agg(F.count(F.lit(1)).alias("ct"))
+        own = known.select("id", "lang", F.lit(1).alias("mine"))
+        cs = (home.join(city_lang, "city").join(city_total, "city")
+              .join(own, ["id", "lang"], "left").join(speakers.select("id", F.lit(1).alias("known")), "id", "left")
+              .select("id", "lang",
+                      ((F.col("ck") - F.coalesce("mine", F.lit(0)))
+                       / F.greatest(F.col("ct") - F.coalesce("known", F.lit(0)), F.lit(1))).alias("city_share")))
+        return nb.join(cs, ["id", "lang"], "full").na.fill(0.0, ["nb_share", "city_share"])
+
+    held_out = labelled.where("held_out").select("id")
+    truth = speaks.select("id", "lang", F.lit(True).alias("truth"))
+    # Held-out persons are judged by the other labels alone; everyone else is scored from all labels.
+    test = materialize(shares(speaks.join(held_out, "id", "left_anti")).join(held_out, "id", "left_semi")
+                       .join(truth, ["id", "lang"], "left"))
+    rest = shares(speaks).join(held_out, "id", "left_anti").join(truth, ["id", "lang"], "left")
+    truth_n = speaks.join(held_out, "id", "left_semi").count()
 
     best, best_f1 = (0.5, 0.3), -1.0
     for w in (0.0, 0.25, 0.5, 0.75, 1.0):
@@ -223,7 +228,7 @@ def person_language_inference(spark: SparkSession, dataset_dir: str) -> DataFram
     w, t = best
     score = F.lit(w) * F.col("nb_share") + F.lit(1 - w) * F.col("city_share")
     labelled_ids = labelled.select("id", "held_out")
-    return (feats.join(labelled_ids, "id", "left")
+    return (test.unionByName(rest).join(labelled_ids, "id", "left")
             .select(F.col("id").alias("person_id"), F.col("lang").alias("language"), score.alias("score"),
                     (score >= F.lit(t)).alias("predicted"),
                     F.when(F.col("held_out").isNotNull(), F.coalesce("truth", F.lit(False))).alias("speaks"),

@@ -32,3 +32,14 @@ def test_language_inference_f1(spark, medium):
                F.count(F.when(F.col("predicted"), 1)).alias("p"),
                F.count(F.when(F.col("speaks"), 1)).alias("t")).first()
     assert r.p > 0 and r.tp / r.p > 0.2
+
+
+def test_language_inference_counts_every_acquaintance(spark, medium):
+    df = inference.person_language_inference(spark, medium)
+    assert df.count() == df.select("person_id", "language").distinct().count()
+    speaks = df.where("speaks").select(F.col("person_id").alias("nbr"), "language")
+    links = inference.edges_of(spark, medium, ["person_knows_person"]).where("src != dst")
+    around = (links.selectExpr("src AS person_id", "dst AS nbr").union(links.selectExpr("dst", "src"))
+              .join(speaks, "nbr").select("person_id", "language").distinct())
+    others = df.where("NOT held_out").select("person_id").distinct()
+    assert around.join(others, "person_id", "left_semi").join(df, ["person_id", "language"], "left_anti").count() == 0
