@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphprep.llm import bpe, cells, licenses, lines, neighbours, packing, sharding, simhash, toxicity
+from graphprep.llm import (
+    bpe, cells, licenses, lines, neighbours, packing, phrases, resampling, sharding, simhash, toxicity, word_model,
+)
 from graphprep.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -93,3 +95,22 @@ def balanced_shards(spark: SparkSession, dataset_dir: str) -> DataFrame:
     placed = sharding.shard_by_bytes(read_table(spark, dataset_dir, "documents").select("doc_id", "text"), 16)
     return placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
                          F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def common_phrases(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words in every language."""
+    return phrases.mine_phrases(read_table(spark, dataset_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Log probability of every document under a word-pair model learned from six sevenths of them."""
+    docs = read_table(spark, dataset_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return word_model.score(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                                    "train_tokens", "base_score", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of ``benchmark``."""
+    return resampling.resample(read_table(spark, dataset_dir, "documents"), read_table(spark, dataset_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
