@@ -11,7 +11,7 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 22
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, their UTF-8 bytes, where each row starts and the last ends); nulls are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -20,6 +20,6 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     low = 0
     while low < len(texts):
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, side="right")) - 1)
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1)
         yield low, high, data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]
         low = high

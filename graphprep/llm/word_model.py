@@ -48,6 +48,8 @@ SEGMENT_BITS = 1 << 23
 PART_SEGMENTS = 192
 #: Largest number of words whose exact counts are broadcast.
 FREQUENT = 1 << 18
+#: Bytes of text that a task scores at once, beside its copy of the filter.
+SLICE_BYTES = 1 << 20
 #: Tokens that a task holds before it sends their counts on.
 HELD_TOKENS = 1 << 21
 #: One pair in so many is counted beforehand, which tells how large the filter must be.
@@ -73,7 +75,7 @@ def _mix(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
 def token_keys(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For slices of rows: (first row, key of every token, tokens before each row and in all)."""
     texts = texts.cast(pa.large_string()).fill_null("")
-    for low, high, _, _ in text_slices(texts):
+    for low, high, _, _ in text_slices(texts, SLICE_BYTES):
         words = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(low, high - low)))
         row = np.repeat(np.arange(high - low), pc.list_value_length(words).to_numpy(zero_copy_only=False))
         words = words.flatten()
@@ -222,7 +224,8 @@ def score(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: st
     top = words.where(F.col("n") * FREQUENT >= total).toPandas().sort_values("key")
     frequent = spark.sparkContext.broadcast((top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
 
-    source = docs.select(id_col, text_col)
+    # Rows are told apart by id and text; equal rows have equal scores.
+    source = docs.select(id_col, text_col, F.xxhash64(text_col))
     kind = source.schema[0].dataType.simpleString()
     scored = None
     for first in range(0, pair_segments, PART_SEGMENTS):
@@ -242,20 +245,18 @@ def score(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: st
                     both = np.minimum(look_up(pair_bits.value, segment[here] - first, pairs[here]), ahead[here])
                     chance = np.zeros(len(keys))
                     chance[here] = np.log10((both + strength * (behind[here] + 1) / room) / (ahead[here] + strength))
-                    columns = [batch.column(0).slice(low, n), batch.column(1).slice(low, n), pa.array(_row_sums(chance, before))]
+                    columns = [batch.column(0).slice(low, n), batch.column(2).slice(low, n), pa.array(_row_sums(chance, before))]
                     yield _with_exact(columns, keys, before, own, at, frequent.value, first == 0)
 
-        part = source.mapInArrow(run, f"id {kind}, text string, score double, n_tokens bigint, n_known bigint, "
+        part = source.mapInArrow(run, f"id {kind}, digest bigint, score double, n_tokens bigint, n_known bigint, "
                                       "base double, rare array<bigint>, times array<bigint>")
-        # Rows are told apart by id and text; equal rows have equal scores.
-        part = part.withColumn("text", F.xxhash64("text"))
         if first == 0:
             scored = materialize(part.withColumn("row", F.monotonically_increasing_id()))
         else:
-            more = materialize(part.select(F.col("id").alias("_id"), F.col("text").alias("_text"), F.col("score").alias("_score"))
-                               .dropDuplicates(["_id", "_text"]))
-            scored = scored.join(more, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text") == F.col("_text"))).withColumn(
-                "score", F.col("score") + F.col("_score")).drop("_id", "_text", "_score")
+            more = materialize(part.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.col("score").alias("_score"))
+                               .dropDuplicates(["_id", "_digest"]))
+            scored = scored.join(more, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))).withColumn(
+                "score", F.col("score") + F.col("_score")).drop("_id", "_digest", "_score")
         pair_bits.unpersist()
 
     rare = (scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("key"), F.col("times").alias("times"))))
@@ -271,7 +272,7 @@ def score(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: st
 def _with_exact(columns: list[pa.Array], keys: np.ndarray, before: np.ndarray, own: np.ndarray, at: np.ndarray,
                 frequent: tuple[np.ndarray, np.ndarray], wanted: bool) -> pa.RecordBatch:
     """Add token counts, what the frequent words add to the base score, and all other words with their numbers."""
-    names = ["id", "text", "score", "n_tokens", "n_known", "base", "rare", "times"]
+    names = ["id", "digest", "score", "n_tokens", "n_known", "base", "rare", "times"]
     rows = len(before) - 1
     if not wanted:
         return pa.RecordBatch.from_arrays([*columns, *(pa.nulls(rows, t) for t in (
