@@ -30,14 +30,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphprep.llm.slices import SLICE_BYTES, text_slices
+from graphprep.llm.slices import LOWER, SLICE_BYTES, text_slices, word_spans
 from graphprep.operators.edges import with_positions
 
 #: Bytes that the position table covers; longer features are folded from blocks of this size.
 BLOCK = 64
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 #: Bytes of words: digits, lower-case letters and everything outside ASCII.
 _WORD = np.zeros(256, dtype=bool)
 _WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -114,23 +112,11 @@ def crc32_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 # Words and features
 # ---------------------------------------------------------------------------
 
-def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, length) of every word of lower-cased ``data``, and the words before each entry of ``rows``."""
-    inside = np.concatenate([[False], _WORD[data], [False]])
-    opens, closes = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
-    # A word ends with its row, also where the next row begins with a word.
-    borders = rows[1:-1]
-    joined = borders[inside[borders] & inside[borders + 1]]
-    opens[joined] = closes[joined] = True
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
-    return starts, ends - starts, np.searchsorted(starts, rows)
-
-
 def feature_buckets(texts: pa.Array, order: int, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For slices of rows: (first row, words of each row, bucket of each feature, row of each feature)."""
     for low, high, data, rows in text_slices(texts):
-        data = _LOWER[data]
-        starts, lengths, before = word_spans(data, rows)
+        data = LOWER[data]
+        starts, lengths, before = word_spans(data, rows, _WORD)
         row = np.repeat(np.arange(low, high), np.diff(before))
         found, owner = [crc32_spans(data, starts, lengths) % np.uint32(buckets)], [row]
         if order > 1 and len(starts):

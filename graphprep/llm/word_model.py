@@ -32,12 +32,10 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from graphprep.llm.slices import text_slices
+from graphprep.llm.slices import LOWER, mix, text_slices, word_keys, word_spans
 from graphprep.session import materialize
 
 LEVEL_BASE = 1.5
@@ -55,37 +53,27 @@ HELD_TOKENS = 1 << 21
 #: One pair in so many is counted beforehand, which tells how large the filter must be.
 SAMPLED = 1024
 
-#: No word holds a space, so this hash is the end's alone.
-END = np.array([xxh3_64_intdigest(" ")], dtype=np.uint64).view(np.int64)[0]
+#: The key of an end; words have hashes.
+END = np.int64(0)
+#: Bytes of words: everything but ASCII white space.
+_WORD = np.ones(256, dtype=bool)
+_WORD[[0x20, *range(0x09, 0x0E)]] = False
 #: Smallest count of each level, and the mean of the counts that share it.
 _LEVEL_FROM = np.unique(np.ceil(LEVEL_BASE ** np.arange(0, 100) - 1e-9))
 _LEVEL_FROM = _LEVEL_FROM[_LEVEL_FROM < 2 ** 52]
 _LEVEL_COUNT = np.concatenate([[0.0], (_LEVEL_FROM + np.append(_LEVEL_FROM[1:], 2.0 ** 52) - 1) / 2])
 
 
-def _mix(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
-    """A 64-bit hash of two 64-bit numbers."""
-    x = a.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ np.asarray(b).astype(np.int64).view(np.uint64) + np.uint64(0xD1B54A32D192ED03)
-    for _ in range(2):
-        x ^= x >> np.uint64(32)
-        x *= np.uint64(0xD6E8FEB86659FD93)
-    return (x ^ x >> np.uint64(32)).view(np.int64)
-
-
 def token_keys(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For slices of rows: (first row, key of every token, tokens before each row and in all)."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    for low, high, _, _ in text_slices(texts, SLICE_BYTES):
-        words = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(low, high - low)))
-        row = np.repeat(np.arange(high - low), pc.list_value_length(words).to_numpy(zero_copy_only=False))
-        words = words.flatten()
-        full = pc.greater(pc.binary_length(words), 0)
-        row = row[full.to_numpy(zero_copy_only=False)]
-        coded = words.filter(full).dictionary_encode()
-        known = np.array([xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()], dtype=np.uint64).view(np.int64)
-        before = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=high - low) + 1)])
+    for low, _, data, rows in text_slices(texts, SLICE_BYTES):
+        data = LOWER[data]
+        starts, lengths, before = word_spans(data, rows, _WORD)
+        before = before + np.arange(len(rows))  # each row's end is a token too
         keys = np.full(before[-1], END)
-        keys[np.arange(len(row)) + row] = known[coded.indices.to_numpy()]
+        words = np.ones(before[-1], dtype=bool)
+        words[before[1:] - 1] = False
+        keys[words] = word_keys(data, starts, lengths)
         yield low, keys, before
 
 
@@ -94,7 +82,7 @@ def _histories(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[END], keys[:-1]])
 
 
-def _tallied(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def tallied(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(distinct keys, their counts), once for about HELD_TOKENS keys."""
     held, size = [], 0
     for keys in parts:
@@ -115,14 +103,14 @@ def count_words(texts: DataFrame) -> DataFrame:
         def words() -> Iterator[np.ndarray]:
             for batch in batches:
                 for _, keys, _ in token_keys(batch.column(0)):
-                    both = _mix(_histories(keys), keys)
+                    both = mix(_histories(keys), keys)
                     pairs.append(both[both % SAMPLED == 0])
                     yield keys
 
         def rows(pair: bool, found: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(found), pair)), pa.array(found), pa.array(n)], ["pair", "key", "n"])
 
-        for found, n in _tallied(words()):
+        for found, n in tallied(words()):
             yield rows(False, found, n)
             yield rows(True, *np.unique(np.concatenate(pairs), return_counts=True))
             pairs.clear()
@@ -136,27 +124,33 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def _bit_places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
     """The bits of an item within its segment, one array for each probe."""
-    mixed = _mix(keys, level).view(np.uint64)
+    mixed = mix(keys, level).view(np.uint64)
     stride = mixed >> np.uint64(32) | np.uint64(1)
     for i in range(PROBES):
         yield ((mixed + np.uint64(i) * stride) & np.uint64(SEGMENT_BITS - 1)).view(np.int64)
 
 
-def _segment(rows: pa.Table) -> pa.Table:
-    """One segment from all counts of its keys."""
-    keys, at = np.unique(rows["key"].to_numpy(), return_inverse=True)
-    levels = np.searchsorted(_LEVEL_FROM, np.bincount(at, rows["n"].to_numpy()), side="right")
-    bits = np.zeros(SEGMENT_BITS, dtype=bool)
-    for level in range(1, int(levels.max()) + 1):
-        for place in _bit_places(keys[levels >= level], level):
-            bits[place] = True
-    return pa.table({"segment": rows["segment"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+def segments_of(counts: DataFrame, segments: int) -> DataFrame:
+    """(segment, bits) of the filter that holds ``counts`` (key, n); a key may come in several rows.
 
+    Every segment is one partition, and so one task.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[c.to_numpy() for c in batch.columns] for batch in batches if batch.num_rows]
+        if not parts:
+            return
+        segment, keys, n = (np.concatenate(x) for x in zip(*parts))
+        keys, at = np.unique(keys, return_inverse=True)
+        levels = np.searchsorted(_LEVEL_FROM, np.bincount(at, n), side="right")
+        bits = np.zeros(SEGMENT_BITS, dtype=bool)
+        for level in range(1, int(levels.max()) + 1):
+            for place in _bit_places(keys[levels >= level], level):
+                bits[place] = True
+        packed = np.packbits(bits, bitorder="little").tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array(segment[:1]), pa.array([packed])], ["segment", "bits"])
 
-def segments_of(counts: DataFrame, segments: int) -> DataFrame:
-    """(segment, bits) of the filter that holds ``counts`` (key, n); a key may come in several rows."""
     dealt = counts.select(F.pmod("key", F.lit(segments)).cast("int").alias("segment"), "key", "n")
-    return dealt.groupBy("segment").applyInArrow(_segment, "segment int, bits binary")
+    return dealt.repartitionById(segments, "segment").mapInArrow(run, "segment int, bits binary")
 
 
 def segments_needed(items: float) -> int:
@@ -239,7 +233,7 @@ def score(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: st
                     own, at = np.unique(keys, return_inverse=True)
                     seen = look_up(word_bits.value, np.mod(own, word_segments), own)
                     ahead, behind = np.concatenate([seen[at[keys == END][:1]], seen[at[:-1]]]), seen[at]
-                    pairs = _mix(_histories(keys), keys)
+                    pairs = mix(_histories(keys), keys)
                     segment = np.mod(pairs, pair_segments)
                     here = np.flatnonzero((segment >= first) & (segment < end))
                     both = np.minimum(look_up(pair_bits.value, segment[here] - first, pairs[here]), ahead[here])
@@ -294,8 +288,8 @@ def _with_exact(columns: list[pa.Array], keys: np.ndarray, before: np.ndarray, o
 def _count_pairs(texts: DataFrame) -> DataFrame:
     """(key, n) of all word pairs, summed within stretches of about HELD_TOKENS tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (_mix(_histories(keys), keys) for batch in batches for _, keys, _ in token_keys(batch.column(0)))
-        for keys, n in _tallied(pairs):
+        pairs = (mix(_histories(keys), keys) for batch in batches for _, keys, _ in token_keys(batch.column(0)))
+        for keys, n in tallied(pairs):
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
     return texts.mapInArrow(run, "key bigint, n bigint")
