@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from graphprep.llm.slices import LOWER, mix, text_slices, word_keys, word_spans
-from graphprep.llm.word_model import gather_filter, look_up, segments_needed, segments_of, tallied
+from graphprep.llm.word_model import SLICE_BYTES, gather_filter, look_up, segments_needed, segments_of, tallied
 from graphprep.session import materialize
 
 #: Characters that end a piece; no phrase reaches over one.
@@ -51,7 +51,7 @@ def _linked_words(batch: pa.RecordBatch) -> Iterator[tuple]:
     number, the key of it and the next word in the same piece, whether there is such a next word)."""
     spoken = batch.column(0).fill_null("und").dictionary_encode()
     names = np.array([xxh3_64_intdigest(x) for x in spoken.dictionary.to_pylist()], dtype=np.uint64).view(np.int64)
-    for low, high, data, rows in text_slices(batch.column(1)):
+    for low, high, data, rows in text_slices(batch.column(1), SLICE_BYTES):
         data = LOWER[data]
         starts, lengths, before = word_spans(data, rows, _WORD)
         row = np.repeat(np.arange(low, high), np.diff(before))
