@@ -99,6 +99,28 @@ def bfs_distances(adj: DataFrame, source: str) -> DataFrame:
     return visited
 
 
+def shortest_path_counts(adj: DataFrame, source: str) -> DataFrame:
+    """(id, distance, paths): how many shortest paths lead from ``source`` to each reachable vertex.
+
+    A level's counts are the sums over the level before it. They are added up as
+    decimals, so a count that does not fit a bigint is noticed and ends the job.
+    """
+    reached = local_frame(adj.sparkSession, [(source, 0, 1)], "id string, distance int, paths bigint")
+    frontier = reached
+    paths = F.sum(F.col("paths").cast("decimal(38,0)"))
+    most = F.lit(2 ** 63 - 1).cast("decimal(38,0)")
+    for d in count(1):
+        level = frontier.join(adj, "id").groupBy(F.col("nbr").alias("id")).agg(paths.alias("paths"))
+        level = level.join(reached.select("id"), "id", "left_anti").select(
+            "id", F.lit(d).alias("distance"),
+            F.when(F.col("paths") <= most, F.col("paths").cast("bigint")).otherwise(
+                F.raise_error(F.concat(F.lit("too many shortest paths to "), F.col("id"))).cast("bigint")).alias("paths"))
+        frontier = materialize(level)
+        if frontier.isEmpty():
+            return reached
+        reached = materialize(reached.unionByName(frontier))
+
+
 # ---------------------------------------------------------------------------
 # PageRank (undirected, no dangling vertices since every vertex has a link)
 # ---------------------------------------------------------------------------

@@ -51,18 +51,31 @@ def graph_components_all_types(spark: SparkSession, dataset_dir: str) -> DataFra
                          c[1].alias("component_id"), "component_size")
 
 
+def _most_linked(adj: DataFrame) -> str | None:
+    """The id with most acquaintances, the smallest of several; None without links."""
+    top = (adj.groupBy("id").agg(F.count(F.lit(1)).alias("d"))
+           .orderBy(F.col("d").desc(), F.col("id").asc()).limit(1).collect())
+    return top[0]["id"] if top else None
+
+
 def knows_bfs_distances(spark: SparkSession, dataset_dir: str, source: str | None = None) -> DataFrame:
     """Hop distance from ``source`` (default: the id with most acquaintances) to every reachable id."""
     adj = materialize(link_adjacency(_links(spark, dataset_dir)))
+    source = source if source is not None else _most_linked(adj)
     if source is None:
-        top = (adj.groupBy("id").agg(F.count(F.lit(1)).alias("d"))
-               .orderBy(F.col("d").desc(), F.col("id").asc()).limit(1).collect())
-        if not top:
-            return local_frame(spark, [], "person_id string, distance int")
-        source = top[0]["id"]
+        return local_frame(spark, [], "person_id string, distance int")
     return G.bfs_distances(adj, source).select(F.col("id").alias("person_id"), "distance")
 
 
+def knows_shortest_path_counts(spark: SparkSession, dataset_dir: str, source: str | None = None) -> DataFrame:
+    """Distance of every reachable id from ``source`` (default as above) and the number of shortest paths to it."""
+    adj = materialize(link_adjacency(_links(spark, dataset_dir)))
+    source = source if source is not None else _most_linked(adj)
+    if source is None:
+        return local_frame(spark, [], "person_id string, distance int, paths bigint")
+    return G.shortest_path_counts(adj, source).withColumnRenamed("id", "person_id")
+
+
 def knows_pagerank(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """PageRank (damping 0.85) of every linked person over the undirected knows graph."""
     adj = link_adjacency(_links(spark, dataset_dir))

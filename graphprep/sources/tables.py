@@ -54,3 +54,8 @@ def places(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 def tags(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return read_table(spark, dataset_dir, "tag")
+
+
+def messages(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Post and comment rows: id, kind ('post' or 'comment'), creation_date, file_name, line_no."""
+    return read_table(spark, dataset_dir, "message")

@@ -6,7 +6,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["edge_lines", "edge_catalog", "person", "person_email", "person_language", "place", "tag"]
+TABLES = ["edge_lines", "edge_catalog", "person", "person_email", "person_language", "place", "tag", "message"]
 
 
 def data_root() -> str:
