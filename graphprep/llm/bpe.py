@@ -6,7 +6,9 @@ little-endian unsigned integers, 32 bits wide unless ``width`` says otherwise.
 
 A long text is cut where a space or newline follows other text. No token of the
 split pattern reaches over such a place, so the parts' ids join to the ids of
-the whole text, and memory stays bounded by one part.
+the whole text, and memory stays bounded by one part. A very long run of white
+space, which the pattern can't be matched against at once, is one match of it, up
+to the last character if other text follows; it is encoded by itself.
 
 Defined cases: a null text encodes like an empty one, to no ids. Null ids decode
 to no bytes. An unknown id raises an error. Columns beside the id are ignored.
@@ -29,6 +31,12 @@ PART_CHARS = 1 << 17
 #: Rows that a task converts at once, which bounds its Python memory.
 ROWS_AT_ONCE = 256
 _SAFE = re.compile(r"\S(?=[ \n])")
+#: Unicode's white space, as the split pattern has it, and a run of it that is encoded by itself.
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_SPACE = 1 << 16
+#: A split pattern that takes a whole text as one match.
+ONE_MATCH = r"(?s).+"
+_LONG_SPACE = re.compile(f"[{WHITE_SPACE}]{{{LONG_SPACE},}}")
 
 
 @lru_cache(maxsize=4)
@@ -53,8 +61,21 @@ def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_text(encoding, text: str | None, width: int = 4) -> bytes:
-    return b"".join(np.array(encoding.encode_ordinary(p), dtype=f"<u{width}").tobytes() for p in safe_parts(text or ""))
+def separate_spaces(text: str) -> Iterator[tuple[str, bool]]:
+    """The text in parts, with whether a part is a very long run of white space."""
+    start = 0
+    for run in _LONG_SPACE.finditer(text):
+        yield text[start:run.start()], False
+        # The last character may belong to the word behind it.
+        start = run.end() - (run.end() < len(text))
+        yield text[run.start():start], True
+    yield text[start:], False
+
+
+def encode_text(encoding, spaces, text: str | None, width: int = 4) -> bytes:
+    """The text's ids; ``spaces`` encodes very long white space as one match."""
+    return b"".join(np.array((spaces if space else encoding).encode_ordinary(part), dtype=f"<u{width}").tobytes()
+                    for piece, space in separate_spaces(text or "") for part in ([piece] if space else safe_parts(piece)))
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,9 +88,9 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
            pattern: str = SPLIT_PATTERN, width: int = 4) -> DataFrame:
     """(id, ids) with the token ids of every whole text, ``width`` bytes each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(rank_file, pattern)
+        encoding, spaces = load_encoding(rank_file, pattern), load_encoding(rank_file, ONE_MATCH)
         for batch in _slices(batches):
-            ids = pa.array([encode_text(encoding, t, width) for t in batch.column(1).to_pylist()], pa.binary())
+            ids = pa.array([encode_text(encoding, spaces, t, width) for t in batch.column(1).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_col, "ids"])
 
     source = docs.select(id_col, text_col)
