@@ -52,15 +52,15 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs).select("digest"))
     dropped = (lines.select("_id", "_text", F.posexplode("digests").alias("at", "digest"))
                .join(common, "digest").groupBy("_id", "_text").agg(F.collect_set("at").alias("_dropped")))
-    # The split text travels in place of the text.
-    rest = docs.withColumns({"_id": row[0], "_text": row[1], "_parts": F.split(text, "\n", -1)}).drop(
-        text_col, "n_lines", "n_dropped")
+    # The split text travels in place of the text, and all other columns in one, so their names can't clash.
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
+    rest = docs.select(F.struct(*others).alias("_doc"), *row, F.split(text, "\n", -1).alias("_parts"))
     joined = rest.join(dropped.withColumnsRenamed({"_id": "_id2", "_text": "_text2"}),
                        F.col("_id").eqNullSafe(F.col("_id2")) & (F.col("_text") == F.col("_text2")), "left")
     places = F.sequence(F.lit(0), F.size("_parts") - 1)
     kept = F.when(F.col("_dropped").isNull(), F.col("_parts")).otherwise(
         F.transform(F.array_except(places, F.col("_dropped")), lambda i: F.get(F.col("_parts"), i)))
-    columns = [F.array_join(kept, "\n").alias(c) if c == text_col else F.col(c) for c in docs.columns
+    columns = [F.array_join(kept, "\n").alias(c) if c == text_col else F.col("_doc").getField(c).alias(c) for c in docs.columns
                if c not in ("n_lines", "n_dropped")]
     return joined.select(*columns, F.size("_parts").cast("long").alias("n_lines"),
                          F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))

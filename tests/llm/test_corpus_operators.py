@@ -113,6 +113,20 @@ def test_bpe_round_trip_and_cut_texts(docs, none, texts):
     assert bpe.encode(none, ranks).count() == 0
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t \u3000"])
+def test_very_long_white_space(spark, space):
+    """Three million characters of white space between words and at the end; shorter runs compare with the library."""
+    ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
+    texts = ["a" + space * (3_000_000 // len(space)) + end for end in ("b c", "")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: bytes(r["decoded"]).decode() for r in bpe.decode(bpe.encode(docs, ranks), ranks).collect()}
+    assert got == dict(enumerate(texts))
+    encoding, spaces = bpe.load_encoding(ranks), bpe.load_encoding(ranks, bpe.ONE_MATCH)
+    for before, after in (("a", " b"), ("a", "b"), (".", ""), ("\n", "\t!")):
+        text = before + space * (bpe.LONG_SPACE // len(space) + 1) + after
+        assert np.frombuffer(bpe.encode_text(encoding, spaces, text), "<u4").tolist() == encoding.encode_ordinary(text)
+
+
 def test_words_encode_like_whole_texts(texts):
     from tokenizers import Tokenizer
 
@@ -162,6 +176,30 @@ def test_shards_share_bytes_evenly(docs, none, spark):
     assert sharding.shard_by_bytes(none, 4).count() == 0
 
 
+def test_only_groups_larger_than_a_shard_are_split(spark):
+    """Copies made up for the test: many small groups, some of a tenth to nine tenths of a shard, one of several shards."""
+    sizes = [*[3] * 900, 60, 90, 200, 350, 420, 3000]
+    rows = [(i, f"text {g} " + "x" * 40, "h", "l", "i") for i, g in enumerate(g for g, n in enumerate(sizes) for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, high string, low string, own string").repartition(7)
+    found = sharding.shard_by_bytes(docs, 14)
+    assert found.columns == [*docs.columns, "size", "shard", "slot"]
+    where, size = {}, Counter()
+    for r in found.collect():
+        where.setdefault(r["text"], set()).add(r["shard"])
+        size[r["shard"]] += r["size"]
+        assert (r["high"], r["low"], r["own"]) == ("h", "l", "i")
+    assert [t.split()[1] for t, s in where.items() if len(s) > 1] == ["905"]
+    assert sum(size.values()) == sum(len(r[1]) + 1 for r in rows)
+    assert max(size.values()) - min(size.values()) < 0.04 * sum(size.values()) / 14
+
+
+def test_common_lines_keep_every_other_column(spark):
+    docs = spark.createDataFrame([(i, "same\nown", i, "t", "p", "d") for i in range(12)],
+                                 "doc_id bigint, text string, _id bigint, _text string, _parts string, _doc string")
+    found = lines.drop_common_lines(docs, min_docs=13).select(*docs.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, docs.collect()))
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(2)
