@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphprep.operators.edges import link_adjacency
-from graphprep.operators.reach import friend_candidates
+from graphprep.operators.reach import pairs_with_common_neighbour
 from graphprep.plans.common import edges_of
 from graphprep.plans.degrees import knows_distinct_pairs
 from graphprep.session import materialize
@@ -49,13 +49,12 @@ def _home_city(spark, dataset_dir):
 # Link prediction
 # ---------------------------------------------------------------------------
 
-def _candidate_features(spark, dataset_dir, pairs: DataFrame, since: str, per_person: int) -> DataFrame:
-    """Friend-of-friend pairs of the graph before ``since``: features, and whether they linked later."""
+def _candidate_features(spark, dataset_dir, pairs: DataFrame, since: str) -> DataFrame:
+    """Pairs with an acquaintance in common before ``since``: features, and whether they linked later."""
     adj = materialize(link_adjacency(pairs.where(F.col("first_date") < since).select("a", "b")))
     later = pairs.where(F.col("first_date") >= since).select("a", "b", F.lit(1.0).alias("label"))
     deg = adj.groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
-    cand = friend_candidates(adj, per_person).select(
-        F.least("id", "candidate").alias("a"), F.greatest("id", "candidate").alias("b"), "common").distinct()
+    cand = pairs_with_common_neighbour(adj)
     city = _home_city(spark, dataset_dir)
     browser = tables.persons(spark, dataset_dir).groupBy("id").agg(F.min("browser_used").alias("browser"))
     f = (cand.join(deg.select(F.col("id").alias("a"), F.col("deg").alias("da")), "a")
@@ -74,8 +73,12 @@ def _candidate_features(spark, dataset_dir, pairs: DataFrame, since: str, per_pe
         F.coalesce("label", F.lit(0.0)).alias("label"))
 
 
-def knows_link_prediction(spark: SparkSession, dataset_dir: str, candidates_per_person: int = 20) -> DataFrame:
-    """Score friend-of-friend pairs of the pre-2012 graph for becoming acquainted later.
+def knows_link_prediction(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Score pairs of the pre-2012 graph for becoming acquainted later.
+
+    Every pair is scored that shares an acquaintance other than a hub (a person with more
+    acquaintances than the square root of twice the number of links). A hub links so many
+    that sharing it says next to nothing; pairs that share hubs alone have no row.
 
     The model learns from the graph before 2011 which pairs linked during 2011.
     No link from 2012 on takes part in training, so all scored pairs are held out.
@@ -92,8 +95,8 @@ def knows_link_prediction(spark: SparkSession, dataset_dir: str, candidates_per_
     gather = VectorAssembler(
         inputCols=["common", "jaccard", "pref", "same_city", "same_browser"], outputCol="features")
     known = pairs.where(F.col("first_date") < SCORED_FROM)
-    train = materialize(gather.transform(_candidate_features(spark, dataset_dir, known, LEARNED_FROM, candidates_per_person)))
-    scored = gather.transform(_candidate_features(spark, dataset_dir, pairs, SCORED_FROM, candidates_per_person))
+    train = materialize(gather.transform(_candidate_features(spark, dataset_dir, known, LEARNED_FROM)))
+    scored = gather.transform(_candidate_features(spark, dataset_dir, pairs, SCORED_FROM))
     score = F.lit(0.0)
     if not train.isEmpty():
         scored = LogisticRegression(maxIter=50, regParam=0.01).fit(train).transform(scored)

@@ -14,6 +14,26 @@ def test_link_prediction_ranks_future_links_higher(spark, medium):
     assert auc > 0.55
 
 
+def test_link_prediction_scores_every_pair_that_shares_a_non_hub(spark, medium):
+    """Compared with a plain walk over the links before 2012, later links included."""
+    from collections import defaultdict
+    from graphprep.plans.degrees import knows_distinct_pairs
+    pairs = [(r[0], r[1], r[2]) for r in knows_distinct_pairs(spark, medium).select("person_a", "person_b", "first_date").collect()]
+    near = defaultdict(set)
+    for a, b, date in pairs:
+        if date is not None and date < "2012":
+            near[a].add(b)
+            near[b].add(a)
+    limit = max(16, int(sum(map(len, near.values())) ** 0.5))
+    want = {(a, b) for friends in near.values() if len(friends) <= limit for a in friends for b in friends if a < b and b not in near[a]}
+    later = {(a, b) for a, b, date in pairs if date is not None and date >= "2012"}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in inference.knows_link_prediction(spark, medium).select(
+        "person_a", "person_b", "common_neighbours", "became_acquainted").collect()}
+    assert set(got) == want
+    assert all(n == len(near[a] & near[b]) and linked == ((a, b) in later) for (a, b), (n, linked) in got.items())
+    assert want & later
+
+
 def test_city_inference_beats_most_common_city(spark, medium):
     df = inference.person_city_inference(spark, medium)
     assert df.count() == df.select("person_id").distinct().count()
