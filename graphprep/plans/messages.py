@@ -1,4 +1,4 @@
-"""Jobs over posts and comments: friends' latest messages, interaction weights, forum timelines.
+"""Jobs over posts and comments: complete message rows, friends' latest messages, interaction weights, forum timelines.
 
 A message is (kind, id), as posts and comments may share ids. Its creators are the
 distinct destinations of its ``hasCreator`` lines. Its date is the smallest date text
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from graphprep.functions.text import month_prefix
 from graphprep.operators.edges import link_adjacency
+from graphprep.operators.sinks import HadoopFS
 from graphprep.plans.common import edges_of, knows_links, knows_links_sql, typed_edges_sql
 from graphprep.plans.graph import comment_thread_roots
 from graphprep.sources import tables
@@ -19,6 +20,9 @@ from graphprep.sources import tables
 CREATOR_TYPES = ["comment_hasCreator_person", "post_hasCreator_person"]
 REPLY_TYPES = ["comment_replyOf_comment", "comment_replyOf_post"]
 LIKE_TYPES = ["person_likes_comment", "person_likes_post"]
+PLACE_TYPES = ["comment_isLocatedIn_place", "post_isLocatedIn_place"]
+TAG_TYPES = ["comment_hasTag_tag", "post_hasTag_tag"]
+CONTAINER_TYPES = ["forum_containerOf_post"]
 
 
 def message_dates(spark: SparkSession, dataset_dir: str) -> DataFrame:
@@ -35,6 +39,45 @@ def _last_part(edge_type: Column) -> Column:
     return F.substring_index(edge_type, "_", -1)
 
 
+def merged_message_table(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Every message row with its creator, place, forum, replied-to message and tags.
+
+    A missing reference is null, and tags are an empty list. Where a message has several
+    creators, places, forums or parents, the smallest counts and ``conflicting`` is true.
+    All references are gathered in one aggregation, then joined to the message rows once.
+    """
+    edges = edges_of(spark, dataset_dir, CREATOR_TYPES + PLACE_TYPES + CONTAINER_TYPES + REPLY_TYPES + TAG_TYPES)
+    kind_of_target = _last_part(F.col("edge_type"))
+    held = F.col("edge_type").isin(CONTAINER_TYPES)
+
+    def value(types: list[str], of: Column) -> Column:
+        return F.when(F.col("edge_type").isin(types), of)
+
+    said = edges.select(
+        F.when(held, kind_of_target).otherwise(_first_part(F.col("edge_type"))).alias("kind"),
+        F.when(held, F.col("dst")).otherwise(F.col("src")).alias("id"),
+        value(CREATOR_TYPES, F.col("dst")).alias("creator"), value(PLACE_TYPES, F.col("dst")).alias("place"),
+        value(CONTAINER_TYPES, F.col("src")).alias("forum"),
+        value(REPLY_TYPES, F.struct(kind_of_target.alias("kind"), F.col("dst").alias("id"))).alias("parent"),
+        value(TAG_TYPES, F.col("dst")).alias("tag"))
+    single = ["creator", "place", "forum", "parent"]
+    several = F.lit(False)
+    for name in single:
+        several = several | F.coalesce(F.min(name) != F.max(name), F.lit(False))
+    merged = said.groupBy("kind", "id").agg(
+        *[F.min(name).alias(name) for name in single], F.array_sort(F.collect_set("tag")).alias("tags"), several.alias("several"))
+    return tables.messages(spark, dataset_dir).join(merged, ["kind", "id"], "left").select(
+        "id", "kind", "creation_date", "file_name", "line_no", F.col("creator").alias("creator_id"), F.col("place").alias("place_id"),
+        F.col("forum").alias("forum_id"), F.col("parent.kind").alias("parent_kind"), F.col("parent.id").alias("parent_id"),
+        F.coalesce("tags", F.array().cast("array<string>")).alias("tag_ids"), F.coalesce("several", F.lit(False)).alias("conflicting"))
+
+
+def write_merged_messages(spark: SparkSession, dataset_dir: str, out_dir: str) -> None:
+    """Write the complete message rows to a new folder, by kind; it appears when complete."""
+    with HadoopFS(spark, out_dir).new_folder(out_dir) as folder:
+        merged_message_table(spark, dataset_dir).write.partitionBy("kind").parquet(f"{folder}/message")
+
+
 def friend_message_feed(spark: SparkSession, dataset_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` latest messages by acquaintances of every linked person.
 
@@ -115,6 +158,23 @@ WHERE regexp_matches(creation_date, '^[0-9]{4}-[0-9]{2}') GROUP BY kind, id"""
 _CREATED_SQL = f"""
 SELECT DISTINCT split_part(edge_type, '_', 1) AS kind, src AS id, dst AS creator FROM ({typed_edges_sql(CREATOR_TYPES)}) e"""
 
+MERGED_MESSAGE_TABLE_SQL = f"""
+WITH e AS ({typed_edges_sql(CREATOR_TYPES + PLACE_TYPES + CONTAINER_TYPES + REPLY_TYPES + TAG_TYPES)}),
+ref AS (SELECT split_part(edge_type, '_', 1) AS kind, src AS id, split_part(edge_type, '_', 2) AS what,
+               split_part(edge_type, '_', 3) AS target_kind, dst AS target FROM e WHERE edge_type <> 'forum_containerOf_post'
+        UNION ALL SELECT 'post', dst, 'forum', 'forum', src FROM e WHERE edge_type = 'forum_containerOf_post'),
+one AS (SELECT kind, id, what, min((target_kind, target)) AS t, count(DISTINCT (target_kind, target)) > 1 AS several
+        FROM ref WHERE what <> 'hasTag' GROUP BY ALL),
+tag AS (SELECT kind, id, list_sort(list(DISTINCT target)) AS tags FROM ref WHERE what = 'hasTag' GROUP BY ALL)
+SELECT m.id, m.kind, creation_date, file_name, line_no, c.t[2], p.t[2], f.t[2], r.t[1], r.t[2], coalesce(tags, []),
+       coalesce(c.several, false) OR coalesce(p.several, false) OR coalesce(f.several, false) OR coalesce(r.several, false)
+FROM message m
+LEFT JOIN one c ON c.kind = m.kind AND c.id = m.id AND c.what = 'hasCreator'
+LEFT JOIN one p ON p.kind = m.kind AND p.id = m.id AND p.what = 'isLocatedIn'
+LEFT JOIN one f ON f.kind = m.kind AND f.id = m.id AND f.what = 'forum'
+LEFT JOIN one r ON r.kind = m.kind AND r.id = m.id AND r.what = 'replyOf'
+LEFT JOIN tag ON tag.kind = m.kind AND tag.id = m.id"""
+
 FRIEND_MESSAGE_FEED_SQL = f"""
 WITH l AS ({knows_links_sql()}),
 adj AS (SELECT a AS person, b AS creator FROM l UNION ALL SELECT b, a FROM l),
