@@ -27,6 +27,8 @@ def walk_ranks(steps: DataFrame) -> DataFrame:
     """
     rows = materialize(steps.select("step", "back", F.col("weight").cast("bigint").alias("rank"), "length"))
     longest = rows.agg(F.max("length")).first()[0] or 0
+    # A union has the partitions of both sides, which would add up over the rounds.
+    tasks = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranked = rows.where("length <= 1").select("step", "rank")
     reach = 1
     while reach < longest:
@@ -34,10 +36,10 @@ def walk_ranks(steps: DataFrame) -> DataFrame:
         before = rows.select(F.col("step").alias("back"), F.col("back").alias("further"), F.col("rank").alias("earlier"))
         moved = rows.where("back IS NOT NULL").join(before, "back").select(
             "step", F.col("further").alias("back"), (F.col("rank") + F.col("earlier")).alias("rank"), "length")
-        rows = materialize(rows.where("back IS NULL").unionByName(moved))
+        rows = materialize(rows.where("back IS NULL").unionByName(moved).coalesce(tasks))
         reach *= 2
         ranked = ranked.unionByName(rows.where(F.col("length") <= reach).select("step", "rank"))
-    return ranked
+    return ranked.coalesce(tasks)
 
 
 def thread_reading_order(spark: SparkSession, dataset_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def start_forward_index(spark: SparkSession, landing_dir: str, out_dir: str, cat
 
     After a batch commits, the index of every type touched by it is rebuilt
     from all edges received so far and published as ``index/batch=<id>/<type>/``
-    (header first); the newest complete batch folder is the current index.
+    (header first). ``published_index`` names the current folder of every type.
     """
     cat = catalog.subset([t for t in FORWARD_TYPES if t in catalog])
     lines = shard_line_stream(spark, landing_dir, max_files_per_trigger).where(
@@ -73,6 +73,16 @@ def start_forward_index(spark: SparkSession, landing_dir: str, out_dir: str, cat
     return _start(lines, "forward_index", f"{root}/_checkpoint", trigger, batch_fn=batch)
 
 
+def published_index(spark: SparkSession, out_dir: str) -> dict[str, str]:
+    """The folder of every type's current index: that of the newest batch which brought edges of the type."""
+    root = f"{out_dir.rstrip('/')}/index"
+    fs = HadoopFS(spark, root)
+    if not fs.exists(root):
+        return {}
+    batches = sorted(int(name.removeprefix("batch=")) for name in fs.list_names(root) if name.startswith("batch="))
+    # A type's folder appears by a rename when it is complete; until then its name has a suffix.
+    return {t: f"{root}/batch={b}/{t}" for b in batches for t in fs.list_names(f"{root}/batch={b}") if t in FORWARD_TYPES}
+
 
 def forward_index_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The forward index over every line received so far, with positions."""

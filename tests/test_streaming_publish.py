@@ -33,3 +33,18 @@ def test_publish_after_batch(spark):
         (0, "header"), (0, "header"), (3, "header"), (4, "not_data"), (5, "field_count")]
     result = jobs.forward_index_result(spark, out).orderBy("position").collect()
     assert [(r.src, r.position) for r in result] == [("1", 1), ("10", 2), ("2", 3)]
+
+
+def test_a_type_without_new_edges_keeps_its_index(spark, tmp_path):
+    """Two deliveries, made up for the test; the second has edges of one type only."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    assert jobs.published_index(spark, out) == {}
+    deliveries = [[(1, "2|30|2010-01-03", "person_likes_post_0_0.csv"), (1, "2|7|2010-01-03", "person_likes_comment_0_0.csv")],
+                  [(1, "1|30|2010-01-04", "person_likes_post_0_1.csv")]]
+    for rows in deliveries:
+        spark.createDataFrame(rows, "line_no bigint, line string, file_name string").write.mode("append").partitionBy("file_name").parquet(landing)
+        jobs.start_forward_index(spark, landing, out, default_catalog(), trigger={"availableNow": True}).awaitTermination()
+    current = jobs.published_index(spark, out)
+    read = lambda t: [r["value"] for r in spark.read.text(current[t]).collect()][1:]
+    assert read("person_likes_comment") == ["2|7|2010-01-03"]
+    assert read("person_likes_post") == ["1|30|2010-01-04", "2|30|2010-01-03"]
