@@ -95,7 +95,7 @@ class LicenseIndex:
                 if least > 1 and bisect_right(begins, begin + band) - bisect_left(begins, begin - band) < least:
                     continue
                 last = begin
-                matched, first, end = align(numbers, self.wordings[wording], begin, band)
+                matched, first, end = align(numbers, self.wordings[wording], begin, band, math.ceil(min_coverage * size - 1e-9))
                 coverage = matched / size
                 if coverage >= min_coverage:
                     found.append((wording, matched, coverage, first, end))
@@ -117,26 +117,42 @@ def least_runs(size: int, min_coverage: float, band: int) -> int:
     return max(1, (matched - stretches * (RUN_WORDS + WINDOW - 2)) // WINDOW)
 
 
-def align(text: np.ndarray, wording: np.ndarray, begin: int, band: int = BAND) -> tuple[int, int, int]:
+#: An alignment is one integer: matched words, then how early it begins, then its last word, so that the largest is the best.
+_FIELD = 21
+_ONE_MATCH = 1 << 2 * _FIELD
+_LOW = (1 << _FIELD) - 1
+
+
+def align(text: np.ndarray, wording: np.ndarray, begin: int, band: int = BAND, least: int = 0) -> tuple[int, int, int]:
     """Most words matched in order within ``band`` of the diagonal at ``begin``, and the span of the match.
 
-    Matches on equal counts prefer the shortest span.
+    All places in the band are computed at once for each word of the wording. Of
+    alignments with equally many words, the one that begins first counts. Where fewer
+    than ``least`` words of the wording stand anywhere in their band, nothing is aligned.
     """
-    width = 2 * band + 1
-    # score[d]: (matched, -first word, last word) of alignments ending on diagonal begin + d - band.
-    score = [(0, 0, -1)] * width
-    for row, word in enumerate(wording.tolist()):
-        new = list(score)
-        for d in range(width):
-            at = begin + row + d - band
-            best = max(score[d], score[d + 1] if d + 1 < width else (0, 0, -1), new[d - 1] if d else (0, 0, -1))
-            if 0 <= at < len(text) and text[at] == word:
-                matched, first, _ = score[d]
-                best = max(best, (matched + 1, first if matched else -at, at))
-            new[d] = best
-        score = new
-    matched, first, last = max(score, key=lambda s: (s[0], s[1] - s[2]))
-    return matched, -first, last
+    width, start = 2 * band + 1, begin - band
+    place = np.arange(len(wording))[:, None] + np.arange(width)
+    around = np.zeros(len(wording) + width, dtype=np.int64)  # 0 is no word of any wording
+    a, b = max(start, 0), min(start + len(around), len(text))
+    if a < b:
+        around[a - start:b - start] = text[a:b]
+    same = around[place] == wording[:, None]
+    if np.count_nonzero(same.any(axis=1)) < least:
+        return 0, 0, -1
+    extended = np.where(same, _ONE_MATCH + place + 1, 0)
+    begun = np.where(same, _ONE_MATCH + (_LOW - place << _FIELD) + place + 1, 0)
+    best, new = np.zeros(width, dtype=np.int64), np.zeros(width, dtype=np.int64)
+    for more, fresh in zip(extended, begun):
+        np.bitwise_and(best, ~_LOW, out=new)
+        np.add(new, more, out=new)
+        np.maximum(new, fresh, out=new)
+        np.maximum(new, best, out=new)
+        np.maximum(new[:-1], best[1:], out=new[:-1])
+        np.maximum.accumulate(new, out=new)
+        best, new = new, best
+    found = [(s >> 2 * _FIELD, _LOW - (s >> _FIELD & _LOW), (s & _LOW) - 1) for s in best.tolist()]
+    matched, first, last = max(found, key=lambda f: (f[0], -f[1] - f[2]))
+    return (matched, start + first, start + last) if matched else (0, 0, -1)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_coverage: float = 0.8,

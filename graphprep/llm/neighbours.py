@@ -7,8 +7,9 @@ query's inner product with every vector is estimated together with an error
 bound. Only vectors whose upper bound reaches the current k-th best of a query
 are compared exactly, in double precision.
 
-Queries are a stated set. They run in blocks of bounded size, each broadcast to
-all tasks, which scan the index once a block.
+Queries are a stated set. They run in blocks of bounded size, one after another. A
+block is broadcast to all tasks, which scan the index once for it, and is released
+when its results are saved.
 
 Defined cases: vectors that are null, zero or hold null or non-finite components
 take no part, nor do those of another than the most frequent length. A query
@@ -105,19 +106,21 @@ def search(index: DataFrame, is_query: Column, k: int = 5, spread: float = 4.0,
     blocks = max(1, -(-queries.count() // (block // 2)))
     kind = dict(index.dtypes)["id"]
     context = index.sparkSession.sparkContext
+    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     found = []
     for b in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).collect()
         if not rows:
             continue
         sent = context.broadcast(_Queries(np.array([r[0] for r in rows]), np.array([r[1] for r in rows], dtype=np.float64), seed))
-        found.append(index.select("id", "vector", "code", "scale").mapInArrow(
-            _scan(sent, k, spread), f"query_id {kind}, id {kind}, score double"))
+        best = index.select("id", "vector", "code", "scale").mapInArrow(
+            _scan(sent, k, spread), f"query_id {kind}, id {kind}, score double")
+        found.append(materialize(best.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+                                 .select("query_id", "rank", "id", "score")))
+        sent.destroy()
     if not found:
         return index.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("score")).limit(0)
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (reduce(DataFrame.unionAll, found).withColumn("rank", F.row_number().over(nearest))
-            .where(F.col("rank") <= k).select("query_id", "rank", "id", "score"))
+    return reduce(DataFrame.unionAll, found)
 
 
 def _scan(sent, k: int, spread: float):

@@ -273,6 +273,35 @@ def test_license_wordings_with_changes(spark):
     assert 0.95 < long["coverage"] < 1 and long["found"].startswith("Permission is") and long["found"].endswith("Software")
 
 
+def plain_alignment(text, wording, begin, band):
+    """Cell by cell: (matched, -first word, last word) of the best alignment ending on each diagonal."""
+    width, none = 2 * band + 1, (0, 0, -1)
+    score = [none] * width
+    for row, word in enumerate(wording):
+        new = list(score)
+        for d in range(width):
+            at = begin + row + d - band
+            best = max(score[d], score[d + 1] if d + 1 < width else none, new[d - 1] if d else none)
+            if 0 <= at < len(text) and text[at] == word:
+                matched, first, _ = score[d]
+                best = max(best, (matched + 1, first if matched else -at, at))
+            new[d] = best
+        score = new
+    matched, first, last = max(score, key=lambda s: (s[0], s[1] - s[2]))
+    return matched, -first, last
+
+
+def test_alignment_equals_one_computed_cell_by_cell():
+    rng = np.random.default_rng(6)
+    for _ in range(400):
+        words = rng.integers(2, 12)
+        text, wording = rng.integers(0, words, rng.integers(0, 40)), rng.integers(1, words, rng.integers(1, 25))
+        begin, band = int(rng.integers(-30, 45)), int(rng.integers(1, 9))
+        plain = plain_alignment(text.tolist(), wording.tolist(), begin, band)
+        assert licenses.align(text, wording, begin, band) == plain
+        assert licenses.align(text, wording, begin, band, plain[0]) == plain
+
+
 def test_rights_notices_and_whole_licenses():
     index = licenses.LicenseIndex(licenses.LICENSE_TEXTS)
     found = lambda text: [index.names[f[0]] for f in index.find(text.encode(), 0.8)]
