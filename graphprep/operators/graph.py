@@ -236,6 +236,8 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     exceeds the number of nodes is on a cycle.
     """
     n = parents.count()
+    # A union has the partitions of both sides, which would add up over the rounds.
+    tasks = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     state = materialize(parents.select(
         "node", "target", F.col("terminal").alias("done"), F.col("dist").cast("bigint").alias("dist"),
         F.col("ok")))
@@ -253,7 +255,7 @@ def chain_roots(parents: DataFrame) -> DataFrame:
             (F.coalesce("ok2", F.lit(False))
              & ((F.col("dist") + F.coalesce("dist2", F.lit(0))) <= F.lit(n))).alias("ok"))
         settled = state.where(~F.col("ok") | F.col("done"))
-        state = materialize(settled.unionByName(stepped))
+        state = materialize(settled.unionByName(stepped).coalesce(tasks))
     ok = F.col("ok") & F.col("done")
     return state.select("node", F.when(ok, F.col("target")).alias("root"),
                         F.when(ok, F.col("dist")).alias("depth"))
