@@ -1,8 +1,12 @@
 """Shared-group pairs against a plain self-join, with small thresholds so the heavy path runs."""
 
+import random
+from itertools import combinations
+
 import pytest
 
 from conftest import compare_with_sql, duck_rows
+from graphprep.operators.pairs import shared_group_pairs
 from graphprep.plans import similarity
 from graphprep.plans.common import typed_edges_sql
 
@@ -32,14 +36,26 @@ def test_similar_persons_recall_and_precision(spark, medium):
           WHERE x.p IN (SELECT p FROM n) AND y.p IN (SELECT p FROM n) GROUP BY ALL)
     SELECT a, b, sh / (na.n + nb.n - sh) AS j FROM s JOIN n na ON na.p = a JOIN n nb ON nb.p = b"""
     exact = {(a, b): j for a, b, j in duck_rows(sql, medium)}
-    got = {(r.person_a, r.person_b): r.jaccard for r in similarity.similar_persons_by_interest(spark, medium).collect()}
+    rows = similarity.similar_persons_by_interest(spark, medium).collect()
+    got = {(r.person_a, r.person_b): r.jaccard for r in rows}
     for k, j in got.items():
         assert j >= 0.3 and abs(exact[k] - j) < 1e-12
     want = [k for k, j in exact.items() if j >= 0.5]
     assert want
+    assert len(got) == len(rows)
     assert sum(1 for k in want if k in got) >= 0.95 * len(want)
 
 
+@pytest.mark.parametrize("min_shared", [1, 2, 4])
+def test_pairs_of_members_whose_groups_are_all_crowded(spark, min_shared):
+    rng = random.Random(5)
+    groups = {f"m{i}": {f"g{min(int(rng.expovariate(0.4)), 9)}" for _ in range(8)} for i in range(80)}
+    rows = spark.createDataFrame([(m, g) for m, gs in groups.items() for g in gs], "member string, grp string")
+    got = sorted(tuple(r) for r in shared_group_pairs(rows, min_shared, theta=3).collect())
+    assert got == sorted((a, b, len(groups[a] & groups[b])) for a, b in combinations(sorted(groups), 2)
+                         if len(groups[a] & groups[b]) >= min_shared)
+
+
 @pytest.mark.parametrize("theta", [None, 1, 2])
 def test_tag_cooccurrence_with_heavy_posts(spark, small, theta):
     from graphprep.plans import activity
