@@ -4,7 +4,9 @@ Spherical k-means on a bounded sample gives cell centres. Every distinct vector
 is at home in the cell of its nearest centre and compared with the vectors at
 home there. It also visits each later cell whose border is close enough for a
 partner to lie behind it. Large cells are cut into blocks that meet in tasks of
-their own, so no cell has to fit in one task.
+their own, so no cell has to fit in one task. Blocks are large, because every
+further block of a cell means one more copy of its vectors, and a task multiplies
+them a few rows at a time.
 
 A pair at the threshold lies ``sqrt(2 - 2 * threshold)`` apart, so no partner lies
 farther behind a border, and no pair is missed. A number as ``spread`` saves visits
@@ -34,8 +36,9 @@ from graphprep.operators.graph import connected_components
 from graphprep.session import materialize
 
 SAMPLE_ROWS = 16_384
-CELL_ROWS = 4096
-BLOCK_ROWS = 2048
+CELL_ROWS = 8192
+BLOCK_ROWS = 16_384
+STRIP_ROWS = 256
 
 
 def spherical_kmeans(points: np.ndarray, k: int, rounds: int = 15, seed: int = 1) -> np.ndarray:
@@ -73,6 +76,30 @@ def _assign(centres: np.ndarray, reach: float):
     return run
 
 
+def _links(x: np.ndarray, y: np.ndarray, x_copies: np.ndarray, y_copies: np.ndarray, same: bool,
+           threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Linked rows and the smallest connected row for each of ``x`` and ``y`` (of ``x`` alone if both are the ``same``).
+
+    Links are joined strip by strip, so a dense group never lists all its pairs at once.
+    """
+    shift = 0 if same else len(x)
+    nodes = np.arange(shift + len(y))
+    count, label = np.zeros(len(nodes), dtype=np.int64), nodes
+    for start in range(0, len(x), STRIP_ROWS):
+        near = x[start:start + STRIP_ROWS] @ y.T >= threshold
+        if same:
+            near[np.arange(len(near)), np.arange(start, start + len(near))] = False
+        a, b = np.nonzero(near)
+        if not len(a):
+            continue
+        a += start
+        count[:len(x)] += np.bincount(a, y_copies[b], len(x)).astype(np.int64)
+        if not same:
+            count[shift:] += np.bincount(b, x_copies[a], len(y)).astype(np.int64)
+        label = roots(len(nodes), np.append(a, nodes), np.append(b + shift, label))
+    return count, label
+
+
 def _compare(threshold: float):
     """Task function: per vector the linked rows met in a task, and a star of links for each group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,15 +116,7 @@ def _compare(threshold: float):
                 if single and not group.column("within")[0].as_py():
                     continue
                 left, right = (slice(0, cut), slice(0, cut)) if single else (slice(0, cut), slice(cut, len(ids)))
-                near = x[left] @ x[right].T >= threshold
-                if single:
-                    np.fill_diagonal(near, False)
-                count = np.zeros(len(ids), dtype=np.int64)
-                count[left] += near @ copies[right]
-                if not single:
-                    count[right] += near.T @ copies[left]
-                a, b = np.nonzero(near)
-                label = roots(len(ids), a, b + right.start)
+                count, label = _links(x[left], x[right], copies[left], copies[right], single, threshold)
                 met = count > 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[met]), pa.array(ids[label[met]]), pa.array(count[met])], ["id", "root", "links"])

@@ -236,6 +236,7 @@ def test_neighbours_match_exact_search(vectors):
 @pytest.mark.parametrize("spread", [5.0, None])
 def test_similar_vectors_match_all_pairs(vectors, spread, monkeypatch):
     monkeypatch.setattr(cells, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(cells, "STRIP_ROWS", 7)
     frame, cosine, odd = vectors
     near = cosine >= 0.9
     np.fill_diagonal(near, False)
@@ -250,6 +251,23 @@ def test_similar_vectors_match_all_pairs(vectors, spread, monkeypatch):
     assert cells.near_duplicates(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("strip", [1, 64, 1000])
+def test_links_of_one_and_of_two_blocks(strip, monkeypatch):
+    monkeypatch.setattr(cells, "STRIP_ROWS", strip)
+    rng = np.random.default_rng(4)
+    x = cells.unit(rng.normal(size=(300, 3)))
+    copies = rng.integers(1, 5, size=300)
+    near = x @ x.T >= 0.97
+    np.fill_diagonal(near, False)
+    count, label = cells._links(x, x, copies, copies, True, 0.97)
+    assert count.tolist() == (near @ copies).tolist()
+    assert label.tolist() == roots(300, *np.nonzero(near)).tolist()
+    near[:120, :120] = near[120:, 120:] = False
+    count, label = cells._links(x[:120], x[120:], copies[:120], copies[120:], False, 0.97)
+    assert count.tolist() == (near @ copies).tolist()
+    assert label.tolist() == roots(300, *np.nonzero(near)).tolist()
+
+
 def test_similar_vectors_that_vary_in_few_directions(spark):
     rng = np.random.default_rng(8)
     x = (rng.normal(size=(1500, 3)) @ rng.normal(size=(3, 64))).astype(np.float32)
