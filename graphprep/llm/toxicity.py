@@ -181,14 +181,15 @@ def learn(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, id_col: st
     verdict = labels.where(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias("_label"))
     known = verdict.join(docs.select(id_col), id_col, "left_semi")
     counts = {r[0]: r[1] for r in known.groupBy((F.col("_label") == 1).alias("y")).count().collect()}
-    wanted = [known.where(((F.col("_label") == 1) == y) & (share <= judged_rows / n)).limit(judged_rows)
+    wanted = [known.where(((F.col("_label") == 1) == y) & (share <= judged_rows / n)).orderBy(share, id_col).limit(judged_rows)
               for y, n in counts.items()]
     if not counts.get(True):
         return None
     picked = F.broadcast(wanted[0] if len(wanted) == 1 else wanted[0].unionAll(wanted[1]))  # at most 2 * judged_rows ids
     judged = docs.select(id_col, text_col).join(picked, id_col).select(text_col, "_label").collect()
     total = docs.count()
-    unlabelled = docs.where(share <= unlabelled_rows / total).select(text_col).limit(unlabelled_rows).collect()
+    unlabelled = (docs.where(share <= unlabelled_rows / total).select(id_col, text_col)
+                  .orderBy(share, id_col, text_col).limit(unlabelled_rows).select(text_col).collect())
     return train(sorted(((r[0] or "").encode(), int(r[1] == 1)) for r in judged),
                  sorted((r[0] or "").encode() for r in unlabelled), threshold,
                  prior=counts[True] / sum(counts.values()))

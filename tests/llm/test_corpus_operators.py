@@ -13,9 +13,9 @@ from graphprep.llm import (
     bpe, cells, licenses, lines, neighbours, packing, sharding, simhash, token_files, toxicity,
 )
 from graphprep.llm.groups import roots
+from plain_versions import fingerprint, near_groups, without_common_lines
 
 DOC = "doc_id bigint, text string, size string, ids string"  # the last two clash with columns that operators add
-SPACE = " \t\n\x0b\x0c\r"
 
 
 def tokenizer(name):
@@ -44,37 +44,18 @@ def none(spark):
     return spark.createDataFrame([], DOC)
 
 
-def smallest_linked(n, pairs):
-    a, b = (np.array([p[k] for p in pairs], dtype=np.int64) for k in (0, 1))
-    return roots(n, a, b).tolist()
-
-
 def test_common_lines_match_a_plain_count(docs, none, texts):
-    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    key = lambda line: line.strip(SPACE).translate(lower)
-    seen = Counter(k for t in texts for k in {key(x) for x in (t or "").split("\n")})
     got = {r["doc_id"]: r for r in lines.drop_common_lines(docs).collect()}
     assert len(got) == len(texts)
-    for i, t in enumerate(texts):
-        before = (t or "").split("\n")
-        kept = [x for x in before if not (key(x) and seen[key(x)] >= 10)]
-        assert (got[i]["text"], got[i]["n_lines"], got[i]["n_dropped"]) == ("\n".join(kept), len(before), len(before) - len(kept))
+    for i, (kept, n_lines, n_dropped) in enumerate(without_common_lines(texts)):
+        assert (got[i]["text"], got[i]["n_lines"], got[i]["n_dropped"]) == (kept, n_lines, n_dropped)
         assert got[i]["size"] == "x"
     assert lines.drop_common_lines(none).count() == 0
 
 
 def test_simhash_components_match_all_pairs(docs, none, texts):
-    from xxhash import xxh64_intdigest
-
-    def plain(t):
-        words = [w.encode() for w in "".join(c.lower() if c.isascii() else c for c in t or "").translate(
-            str.maketrans(SPACE, " " * 6)).split(" ") if w]
-        runs = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
-        hashes = [xxh64_intdigest(r, 42) for r in runs]
-        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-    bits = [plain(t) for t in texts]
-    want = smallest_linked(len(texts), [(i, j) for i in range(len(bits)) for j in range(i) if (bits[i] ^ bits[j]).bit_count() <= 3])
+    bits = [fingerprint(t) for t in texts]
+    want = near_groups(bits)
     got = {r["id"]: (r["bits"] % (1 << 64), r["component_id"]) for r in simhash.near_duplicates(docs).collect()}
     assert got == {i: (b, c) for i, (b, c) in enumerate(zip(bits, want))}
     assert simhash.near_duplicates(none).count() == 0
@@ -97,7 +78,7 @@ def test_large_shards_are_split_without_losing_links(spark, monkeypatch):
                    for _ in range(60)})
     monkeypatch.setattr(simhash, "fingerprint", lambda text, *_: text.cast("bigint"))
     docs = spark.createDataFrame([(i, str(b if b < 1 << 63 else b - (1 << 64))) for i, b in enumerate(bits)], "doc_id bigint, text string")
-    want = smallest_linked(len(bits), [(i, j) for i in range(len(bits)) for j in range(i) if (bits[i] ^ bits[j]).bit_count() <= 3])
+    want = near_groups(bits)
     got = {r["id"]: r["component_id"] for r in simhash.near_duplicates(docs).collect()}
     assert got == dict(enumerate(want))
 
