@@ -11,8 +11,9 @@ Round folder layout:
 * ``files/``  - the shard file names applied in this round;
 * ``edges/`` or ``person/``, ``email/``, ``language/`` - the new rows;
 * ``merged/`` - upserted merged person rows (person store only);
-* ``index/<type>/`` or ``shards/<file>`` - text files rewritten for the
-  types or person shards the round touched.
+* ``index/reverse/<type>/`` or ``shards/<file>`` - text files rewritten for the
+  types or person shards the round touched. All touched types are sorted together
+  in ranges; a type's files, read in name order, are its index, header first.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphprep.catalog import EdgeCatalog
-from graphprep.functions.text import LIST_SEPARATOR, join_fields
+from graphprep.functions.text import LIST_SEPARATOR
 from graphprep.operators.edges import parse_edges, reverse_edges, with_positions
 from graphprep.operators.properties import attach_property, collect_property_values
-from graphprep.operators.sinks import HadoopFS, write_headed_file
+from graphprep.operators.sinks import HadoopFS
+from graphprep.plans.indexes import write_all_indexes
 from graphprep.plans.persons import PERSON_COLUMNS
 from graphprep.session import local_frame
 
@@ -97,12 +99,8 @@ def merge_edge_round(spark: SparkSession, lines: DataFrame, catalog: EdgeCatalog
     touched = [r[0] for r in spark.read.parquet(f"{staging}/edges").select("edge_type").distinct().collect()]
     previous = store.read("edges", EDGE_SCHEMA).drop("round")
     everything = previous.unionByName(spark.read.parquet(f"{staging}/edges"))
-    for t in sorted(touched):
-        rows = (everything.where(F.col("edge_type") == t)
-                .repartitionByRange("src", "dst", "property").sortWithinPartitions("src", "dst", "property"))
-        write_headed_file(spark, cat[t].reversed_header,
-                          rows.select(join_fields("src", "dst", "property").alias("value")),
-                          f"{staging}/index/{t}")
+    # Rows are stored as the index has them; the writer turns them round itself.
+    write_all_indexes(spark, reverse_edges(everything), cat, f"{staging}/index", {"reverse": sorted(touched)})
     fresh.unpersist()
     store.commit(number, staging)
     return number

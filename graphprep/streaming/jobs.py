@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from graphprep.catalog import EdgeCatalog, FORWARD_TYPES, KNOWS
 from graphprep.functions.text import day_prefix
 from graphprep.operators.edges import parse_edges, rejected_lines, with_positions
-from graphprep.functions.text import join_fields
-from graphprep.operators.sinks import HadoopFS, write_headed_file
+from graphprep.operators.sinks import HadoopFS
+from graphprep.plans.indexes import write_all_indexes
 from graphprep.streaming.io import latest_per_key, read_batches, shard_line_stream, write_batch_once
 
 EDGE_SCHEMA = "edge_type string, src string, dst string, property string, file_name string, line_no bigint"
@@ -43,8 +43,9 @@ def start_forward_index(spark: SparkSession, landing_dir: str, out_dir: str, cat
     """Append well-formed like edges and rejected lines per batch; republish the index.
 
     After a batch commits, the index of every type touched by it is rebuilt
-    from all edges received so far and published as ``index/batch=<id>/<type>/``
-    (header first). ``published_index`` names the current folder of every type.
+    from all edges received so far and published as ``index/batch=<id>/forward/<type>/``,
+    whose files in name order are the index, header first. All these types are sorted
+    together in one job. ``published_index`` names the current folder of every type.
     """
     cat = catalog.subset([t for t in FORWARD_TYPES if t in catalog])
     lines = shard_line_stream(spark, landing_dir, max_files_per_trigger).where(
@@ -59,15 +60,7 @@ def start_forward_index(spark: SparkSession, landing_dir: str, out_dir: str, cat
         if publish:
             touched = [r[0] for r in edges.select("edge_type").distinct().collect()]
             everything = read_batches(spark, f"{root}/edges", EDGE_SCHEMA)
-            for t in touched:
-                target = f"{root}/index/batch={batch_id}/{t}"
-                if HadoopFS(spark, target).exists(target):
-                    continue
-                rows = (everything.where(F.col("edge_type") == t)
-                        .repartitionByRange("src", "dst", "property")
-                        .sortWithinPartitions("src", "dst", "property"))
-                write_headed_file(spark, cat[t].header,
-                                  rows.select(join_fields("src", "dst", "property").alias("value")), target)
+            write_all_indexes(spark, everything, cat, f"{root}/index/batch={batch_id}", {"forward": touched})
         df.unpersist()
 
     return _start(lines, "forward_index", f"{root}/_checkpoint", trigger, batch_fn=batch)
@@ -80,8 +73,9 @@ def published_index(spark: SparkSession, out_dir: str) -> dict[str, str]:
     if not fs.exists(root):
         return {}
     batches = sorted(int(name.removeprefix("batch=")) for name in fs.list_names(root) if name.startswith("batch="))
-    # A type's folder appears by a rename when it is complete; until then its name has a suffix.
-    return {t: f"{root}/batch={b}/{t}" for b in batches for t in fs.list_names(f"{root}/batch={b}") if t in FORWARD_TYPES}
+    # A type's folder appears by a rename when it is complete.
+    folders = [f"{root}/batch={b}/forward" for b in batches]
+    return {t: f"{folder}/{t}" for folder in folders if fs.exists(folder) for t in fs.list_names(folder)}
 
 
 def forward_index_result(spark: SparkSession, out_dir: str) -> DataFrame:

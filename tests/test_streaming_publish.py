@@ -24,10 +24,12 @@ def test_publish_after_batch(spark):
     df.write.partitionBy("file_name").parquet(landing)
     q = jobs.start_forward_index(spark, landing, out, default_catalog(), trigger={"availableNow": True})
     q.awaitTermination()
-    published = sorted(glob.glob(os.path.join(out, "index", "batch=*", "person_likes_post", "part-*")))
-    published = [p for p in published if not p.endswith(".crc")]
-    with open(published[-1], encoding="utf-8") as f:
-        assert f.read() == "Person.id|Post.id|creationDate\n1|30|2010-01-02\n10|4|2010-01-01\n2|30|2010-01-03\n"
+    folder = jobs.published_index(spark, out)["person_likes_post"]
+    text = ""
+    for part in sorted(glob.glob(os.path.join(folder.removeprefix("file:"), "part-*"))):
+        with open(part, encoding="utf-8") as f:
+            text += f.read()
+    assert text == "Person.id|Post.id|creationDate\n1|30|2010-01-02\n10|4|2010-01-01\n2|30|2010-01-03\n"
     bad = spark.read.parquet(os.path.join(out, "quarantine")).select("line_no", "reason").collect()
     assert sorted((r.line_no, r.reason) for r in bad) == [
         (0, "header"), (0, "header"), (3, "header"), (4, "not_data"), (5, "field_count")]
