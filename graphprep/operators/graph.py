@@ -163,23 +163,58 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFr
 # core number.
 # ---------------------------------------------------------------------------
 
+FEW_CHANGES = 100_000  # so many changed estimates are sent to every task
+
+
 def core_numbers(adj: DataFrame) -> DataFrame:
-    est = materialize(adj.groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("core")))
+    """(id, core) of every vertex.
+
+    A large graph can take hundreds of rounds, most of which lower few estimates.
+    Such a round looks only at vertices next to a change that crossed their own
+    estimate. Links and estimates share one layout by vertex number and stay in
+    place; lowered estimates are kept apart until they are many.
+    """
+    parts = int(adj.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = materialize(adj.groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("core"))
+                      .withColumn("n", F.monotonically_increasing_id()))
+    links = (adj.join(ids.select("id", F.col("n").alias("a")), "id")
+             .join(ids.select(F.col("id").alias("nbr"), F.col("n").alias("b")), "nbr")
+             .select("a", "b").repartition(parts, "a").sortWithinPartitions("a").persist())
+    settled = materialize(ids.select("n", "core").repartition(parts, "n").sortWithinPartitions("n"))
+    est, lowered, changes = settled, None, None
     while True:
-        nb = adj.join(est.select(F.col("id").alias("nbr"), F.col("core").alias("e")), "nbr")
+        near = links
+        if changes is not None:
+            crossed = F.broadcast(changes.select(F.col("n").alias("b"), F.col("core").alias("low"), "was"))
+            touched = links.join(crossed, "b").groupBy("a").agg(F.min("low").alias("low"), F.max("was").alias("was"))
+            touched = touched.join(est.withColumnRenamed("n", "a"), "a").where("core > low AND core <= was")
+            near = links.join(touched.select("a"), "a")
         # Per vertex, one row per distinct neighbour estimate, then the h-index.
-        cnt = nb.groupBy("id", "e").agg(F.count(F.lit(1)).alias("k"))
-        w = Window.partitionBy("id").orderBy(F.col("e").desc()).rowsBetween(Window.unboundedPreceding, 0)
-        h = cnt.withColumn("atleast", F.sum("k").over(w)).groupBy("id").agg(
+        cnt = near.join(est.select(F.col("n").alias("b"), F.col("core").alias("e")), "b").groupBy("a", "e").agg(
+            F.count(F.lit(1)).alias("k"))
+        w = Window.partitionBy("a").orderBy(F.col("e").desc()).rowsBetween(Window.unboundedPreceding, 0)
+        h = cnt.withColumn("atleast", F.sum("k").over(w)).groupBy(F.col("a").alias("n")).agg(
             F.max(F.least(F.col("e"), F.col("atleast"))).cast("int").alias("h"))
-        new = est.join(h, "id").select("id", F.least("core", "h").alias("core"),
-                                       (F.least("core", "h") != F.col("core")).alias("moved"))
-        new = materialize(new)
-        changed = new.where("moved").limit(1).count()
-        est = new.select("id", "core")
+        changes = materialize(est.join(h, "n").where("h < core").select(
+            "n", F.col("h").alias("core"), F.col("core").alias("was")))
+        changed = changes.count()
         if changed == 0:
             break
-    return est
+        newer = changes.select("n", F.col("core").alias("newer"))
+        if lowered is not None:
+            newer = lowered.unionByName(newer).groupBy("n").agg(F.min("newer").alias("newer"))
+        if changed <= FEW_CHANGES:
+            newer = materialize(newer)
+        if changed > FEW_CHANGES or newer.count() > FEW_CHANGES:
+            settled = materialize(settled.join(newer, "n", "left").select("n", F.least("core", "newer").alias("core")))
+            est, lowered = settled, None
+        else:
+            est = settled.join(F.broadcast(newer), "n", "left").select("n", F.least("core", "newer").alias("core"))
+            lowered = newer
+        if changed > FEW_CHANGES:
+            changes = None
+    links.unpersist()
+    return materialize(ids.select("id", "n").join(est, "n").select("id", "core"))
 
 
 # ---------------------------------------------------------------------------

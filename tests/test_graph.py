@@ -3,10 +3,13 @@
 from collections import Counter, defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import compare_with_sql, duck_rows
+from graphprep.operators import graph as operators
 from graphprep.plans import graph
 from graphprep.plans.common import knows_links_sql, typed_edges_sql
+from graphprep.session import materialize
 
 
 def _adj(dataset_dir):
@@ -192,3 +195,21 @@ def test_graph_components_all_types(spark, small):
     got = {(r.label, r.vertex_id): ((r.component_label, r.component_id), r.component_size)
            for r in graph.graph_components_all_types(spark, small).collect()}
     assert got == comp
+
+
+@pytest.mark.parametrize("few", [5, 100_000])
+def test_core_numbers_that_take_many_rounds(spark, monkeypatch, few):
+    monkeypatch.setattr(operators, "FEW_CHANGES", few)
+    # A path that ends in a clique is lowered one vertex a round.
+    pairs = {(i, i + 1) for i in range(12)} | {(i, j) for i in range(10, 16) for j in range(i + 1, 16)}
+    adj = spark.createDataFrame([(str(x), str(y)) for p in pairs for x, y in (p, p[::-1])], "id string, nbr string")
+    got = {r.id: r.core for r in operators.core_numbers(adj).collect()}
+    assert got == {str(i): 5 if i >= 10 else 1 for i in range(16)}
+
+
+def test_size_estimate_stays_real_over_many_joins(spark):
+    rows = materialize(spark.range(10).withColumn("v", F.lit(1)))
+    for _ in range(12):
+        rows = materialize(rows.join(rows.select("id", F.col("v").alias("w")), "id").select("id", (F.col("v") + F.col("w")).alias("v")))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2 ** 250
+    assert {r.v for r in rows.collect()} == {2 ** 12}
