@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from conftest import compare_with_sql, duck_rows
-from graphprep.operators.pairs import shared_group_pairs
+from graphprep.operators.pairs import compared_in_blocks, shared_group_pairs
 from graphprep.plans import similarity
 from graphprep.plans.common import typed_edges_sql
 
@@ -60,3 +60,22 @@ def test_pairs_of_members_whose_groups_are_all_crowded(spark, min_shared):
 def test_tag_cooccurrence_with_heavy_posts(spark, small, theta):
     from graphprep.plans import activity
     compare_with_sql(activity.tag_cooccurrence(spark, small, theta=theta), activity.TAG_COOCCURRENCE_SQL, small)
+
+
+def _shuffled_after(frame, operator):
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return "Exchange" in plan[:plan.index(operator)]
+
+
+def test_interest_pairs_are_not_shuffled(spark, small):
+    assert not _shuffled_after(similarity.person_interest_jaccard(spark, small), "MapInArrow")
+
+
+@pytest.mark.parametrize("theta", [None, 0, 40])
+def test_pairs_across_several_blocks(spark, theta):
+    rng = random.Random(7)
+    groups = {f"m{i}\u00e9" if i % 3 else f"m{i}": {f"g{min(int(rng.expovariate(0.1)), 30)}" for _ in range(5)} for i in range(700)}
+    rows = spark.createDataFrame([(m, g) for m, gs in groups.items() for g in gs], "member string, grp string")
+    got = sorted(tuple(r) for r in compared_in_blocks(rows.unionByName(rows), 2, theta).collect())
+    assert got == sorted((a, b, n, len(groups[a]), len(groups[b])) for a, b in combinations(sorted(groups), 2)
+                         if (n := len(groups[a] & groups[b])) >= 2)
