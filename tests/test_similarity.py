@@ -79,3 +79,7 @@ def test_pairs_across_several_blocks(spark, theta):
     got = sorted(tuple(r) for r in compared_in_blocks(rows.unionByName(rows), 2, theta).collect())
     assert got == sorted((a, b, n, len(groups[a]), len(groups[b])) for a, b in combinations(sorted(groups), 2)
                          if (n := len(groups[a] & groups[b])) >= 2)
+
+
+def test_forum_pairs_are_not_shuffled(spark, small):
+    assert not _shuffled_after(similarity.forum_co_membership(spark, small), "MapInArrow")
