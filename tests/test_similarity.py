@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from conftest import compare_with_sql, duck_rows
-from graphprep.operators.pairs import compared_in_blocks, shared_group_pairs
+from graphprep.operators.pairs import compared_in_blocks, shared_group_pairs, similar_members
 from graphprep.plans import similarity
 from graphprep.plans.common import typed_edges_sql
 
@@ -83,3 +83,22 @@ def test_pairs_across_several_blocks(spark, theta):
 
 def test_forum_pairs_are_not_shuffled(spark, small):
     assert not _shuffled_after(similarity.forum_co_membership(spark, small), "MapInArrow")
+
+
+def test_similar_pairs_are_not_shuffled(spark, small):
+    assert not _shuffled_after(similarity.similar_persons_by_interest(spark, small), "MapInArrow")
+
+
+def test_similar_members_across_several_blocks(spark):
+    rng = random.Random(3)
+    sets = {f"m{i}\u00e9" if i % 3 else f"m{i}": frozenset(min(int(rng.expovariate(0.2)), 20) for _ in range(rng.randint(3, 9)))
+            for i in range(900)}
+    rows = {}
+    for member, items in sets.items():
+        rows.setdefault(items, []).append(member)
+    frame = spark.createDataFrame([([f"t{i}" for i in s], m) for s, m in rows.items()], "items array<string>, members array<string>")
+    # Bands of one hash propose nearly every pair that shares anything.
+    got = sorted(tuple(r) for r in similar_members(frame, 0.5, 64, 1).collect())
+    assert len(rows) > 512
+    assert got == [(a, b, j) for a, b in combinations(sorted(sets), 2)
+                   if (j := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.5]
