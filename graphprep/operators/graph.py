@@ -79,6 +79,63 @@ def with_component_size(labels: DataFrame, component_col: str = "component") ->
     return labels.join(sizes, component_col)
 
 
+HUBS = 20_000  # so many vertices with the most links are sent to every task
+FEW_VERTICES = 500_000  # so many vertices outside the largest group are sent to every task
+
+
+def components_around_hubs(links: DataFrame) -> DataFrame:
+    """(id, component, component_size) of every vertex of ``links`` (a, b), text ids; component is its smallest id.
+
+    Most vertices of a large graph stand next to a hub, and hubs share neighbours. So
+    one aggregation finds the largest group, whatever its size. Only links that leave it
+    or lie outside it then take part in the rounds of ``connected_components``. ``links``
+    is read three times and may hold repeats; a link of a vertex with itself adds the vertex.
+    """
+    spark = links.sparkSession
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    top = [r["id"] for r in degrees.orderBy(F.desc("links"), "id").limit(HUBS).select("id").collect()]
+    if not top:
+        return local_frame(spark, [], "id string, component string, component_size bigint")
+    hubs = materialize(local_frame(spark, list(enumerate(top)), "hub int, name string").coalesce(1))
+
+    def hub_of(end: str) -> DataFrame:
+        return F.broadcast(hubs.select(F.col("name").alias(end), F.col("hub").alias(f"hub_{end}")))
+
+    near = links.join(hub_of("a"), "a", "left").join(hub_of("b"), "b", "left").select(
+        F.explode(F.array("a", "b")).alias("id"), F.least("hub_a", "hub_b").alias("low"), F.greatest("hub_a", "hub_b").alias("high"))
+    near = materialize(near.groupBy("id").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+    groups = connected_components(near.where("low < high").select(F.col("low").alias("a"), F.col("high").alias("b")),
+                                  hubs.select(F.col("hub").alias("id")))
+    # One row per hub. A group is named after one of its hubs, a vertex without a hub after itself.
+    groups = materialize(groups.join(F.broadcast(hubs.withColumnRenamed("hub", "component")), "component").select(
+        F.col("id").alias("low"), F.col("name").alias("group")))
+    grouped = near.join(F.broadcast(groups), "low", "left").select("id", F.coalesce("group", "id").alias("group"))
+    largest = (near.where("low IS NOT NULL").groupBy("low").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(groups), "low")
+               .groupBy("group").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "group").first()["group"])
+    inside = grouped.where(F.col("group") == largest).select("id")
+    outside = materialize(grouped.where(F.col("group") != largest))
+
+    few = outside.count() <= FEW_VERTICES
+    left = links.where(F.col("a") != F.col("b"))
+    for end in "ab":
+        side = outside.select(F.col("id").alias(end), F.col("group").alias(f"group_{end}"))
+        left = left.join(F.broadcast(side) if few else side, end, "left")
+    left = left.where("group_a IS NOT NULL OR group_b IS NOT NULL").select(
+        F.coalesce("group_a", F.lit(largest)).alias("a"), F.coalesce("group_b", F.lit(largest)).alias("b"))
+    joined = materialize(connected_components(left).withColumnRenamed("id", "group"))
+    home = joined.where(F.col("group") == largest).first()
+    home = home["component"] if home else largest
+    outside = materialize(outside.join(joined, "group", "left").select("id", F.coalesce("component", "group").alias("group")))
+
+    # The largest component's name and size are constants, so its vertices meet in no task.
+    inside = inside.unionByName(outside.where(F.col("group") == home).select("id"))
+    name, size = inside.agg(F.min("id"), F.count(F.lit(1))).first()
+    others = outside.where(F.col("group") != home)
+    sizes = others.groupBy("group").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return inside.select("id", F.lit(name).alias("component"), F.lit(size).cast("bigint").alias("component_size")).unionByName(
+        others.join(sizes, "group").select("id", "component", "component_size"))
+
+
 # ---------------------------------------------------------------------------
 # Breadth-first search
 # ---------------------------------------------------------------------------

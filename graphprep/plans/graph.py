@@ -24,12 +24,8 @@ def _links(spark, dataset_dir):
 
 def knows_connected_components(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Component of every id on a knows line, labelled by its smallest id, with its size."""
-    lines = materialize(knows_lines(spark, dataset_dir).select("src", "dst"))
-    ids = lines.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    links = lines.where(F.col("src") != F.col("dst")).select(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
-    labels = G.connected_components(links, ids)
-    return G.with_component_size(labels).select(
+    lines = knows_lines(spark, dataset_dir).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    return G.components_around_hubs(lines).select(
         F.col("id").alias("person_id"), F.col("component").alias("component_id"), "component_size")
 
 
@@ -40,11 +36,7 @@ def graph_components_all_types(spark: SparkSession, dataset_dir: str) -> DataFra
     sep = "\u0000"  # sorts before every other character, so (label, id) order is kept
     a = F.concat(cat.source_label(F.col("edge_type")), F.lit(sep), F.col("src"))
     b = F.concat(cat.destination_label(F.col("edge_type")), F.lit(sep), F.col("dst"))
-    ends = e.select(a.alias("a"), b.alias("b"))
-    vertices = ends.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    links = ends.where(F.col("a") != F.col("b")).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    labels = G.with_component_size(G.connected_components(links, vertices))
+    labels = G.components_around_hubs(e.select(a.alias("a"), b.alias("b")))
     v = F.split("id", sep, 2)
     c = F.split("component", sep, 2)
     return labels.select(v[0].alias("label"), v[1].alias("vertex_id"), c[0].alias("component_label"),
